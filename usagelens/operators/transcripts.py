@@ -210,22 +210,20 @@ def transcript_tool_errors(facts: DataFrame) -> DataFrame:
 _MESSAGE_META_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def transcript_events(facts: DataFrame, line_tasks: DataFrame | None = None) -> DataFrame:
+def transcript_events(facts: DataFrame) -> DataFrame:
     """The bag union of message, tool_use and error events of every line.
 
-    `line_tasks` (`transcript_id, line_no, task_id`) overrides each line's task,
-    as produced by `usagelens.operators.attribution.attribute_tasks`; without it
-    the task is the one named by the line's own branch.  Each row also carries
-    `_order`, the (transcript_id, line_no, block) arrival order that decides
-    which copy of a repeated key is stored first.
+    When `facts` carries a `task_id` column (see
+    `usagelens.operators.tasks.attribute_tasks`) it is each line's task;
+    otherwise the task is the one named by the line's own branch.  Each row
+    also carries `_order`, the (transcript_id, line_no, block) arrival order
+    that decides which copy of a repeated key is stored first; a message's
+    block is -1, so it comes before its tool uses.
 
     All three kinds are built from one pass: every line yields an array of
     event structs and `inline` flattens them.
     """
-    if line_tasks is not None:
-        facts = facts.join(line_tasks.select("transcript_id", "line_no", "task_id"),
-                           ["transcript_id", "line_no"], "left")
-    else:
+    if "task_id" not in facts.columns:
         facts = facts.withColumn("task_id", extract_task_id(F.col("git_branch")))
 
     session = F.coalesce(F.col("session_id_raw"), F.lit("unknown"))
