@@ -55,6 +55,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and pd.isna(v):
@@ -81,10 +87,7 @@ def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    rows = []
-    for r in df.collect():
-        rows.append(tuple(_norm_value(pd.Timestamp(v).tz_localize(None) if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) else v) for v in r))
-    return [tuple(_norm_value(pd.Timestamp(v)) if isinstance(v, __import__("datetime").datetime) else v for v in row) for row in rows]
+    return [tuple(_norm_value(v) for v in r) for r in df.collect()]
 
 
 def _sort_key(row):

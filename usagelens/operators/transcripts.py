@@ -122,13 +122,6 @@ def _project(cwd: Column) -> Column:
     return F.when(F.length(cwd) > 0, F.regexp_extract(cwd, r"([^/]*)/*$", 1))
 
 
-def _common(facts: DataFrame) -> list[Column]:
-    return [
-        F.coalesce(F.col("session_id_raw"), F.lit("unknown")).alias("session_id"),
-        _project(F.col("cwd")).alias("project"),
-    ]
-
-
 def _is_message() -> Column:
     return (F.col("role") == "assistant") & F.col("has_usage")
 
@@ -149,9 +142,11 @@ def transcript_messages(facts: DataFrame) -> DataFrame:
     """One message row per assistant line that carries a usage object (even empty)."""
     tools = _tool_blocks()
     return facts.where(_is_message()).select(
-        "transcript_id", "line_no", "ts", *_common(facts),
+        "transcript_id", "line_no", "ts",
+        F.coalesce(F.col("session_id_raw"), F.lit("unknown")).alias("session_id"),
         F.col("uuid").alias("ext_id"),
         "model",
+        _project(F.col("cwd")).alias("project"),
         extract_task_id(F.col("git_branch")).alias("task_id"),
         F.coalesce("u_in", F.lit(0)).alias("tokens_in"),
         F.coalesce("u_out", F.lit(0)).alias("tokens_out"),

@@ -92,3 +92,87 @@ def productivity_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stop_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every end-of-turn payload as a stop event's fields."""
     return ED.stop_events(payloads(spark, tables_dir)).drop("received_at")
+
+
+# DuckDB statements of the same jobs, over the landed tables registered as views.
+
+_USAGE_ROWS_SQL = """
+SELECT page_id, pull_id, pulled_at, owner_email, start_ms, end_ms, position, e."timestamp" AS "timestamp",
+       e.conversationId AS conversation_id, e.model AS model, e.userEmail AS user_email,
+       e.chargedCents AS charged_cents, e.kind AS kind, e.isHeadless AS is_headless,
+       e.tokenUsage.inputTokens AS input_tokens, e.tokenUsage.outputTokens AS output_tokens,
+       e.tokenUsage.cacheReadTokens AS cache_read_tokens, e.tokenUsage.cacheWriteTokens AS cache_write_tokens
+FROM (SELECT *, unnest(usageEvents) AS e, CAST(generate_subscripts(usageEvents, 1) - 1 AS INTEGER) AS position
+      FROM usage_pages)
+"""
+
+_FINGERPRINT_SQL = """'cursor:' || substr(sha1(concat_ws('|', coalesce("timestamp", ''), coalesce(conversation_id, ''),
+    coalesce(model, ''), coalesce(user_email, ''),
+    coalesce(regexp_replace(regexp_replace(CAST(charged_cents AS VARCHAR), '0+$', ''), '\\.$', ''), ''))), 1, 24)"""
+
+_EPOCH_MS_SQL = """(CASE WHEN regexp_full_match("timestamp", '-?[0-9]{1,18}') THEN TRY_CAST("timestamp" AS BIGINT) END)"""
+
+_MESSAGES_SQL = f"""
+SELECT page_id, position, {_FINGERPRINT_SQL} AS ext_id,
+       make_timestamp_ms({_EPOCH_MS_SQL}) AS ts,
+       coalesce(conversation_id, 'unknown') AS session_id, model,
+       coalesce(input_tokens, 0) AS tokens_in, coalesce(output_tokens, 0) AS tokens_out,
+       coalesce(cache_read_tokens, 0) AS cache_read, coalesce(cache_write_tokens, 0) AS cache_write,
+       CAST(charged_cents / 100 AS DECIMAL(18,8)) AS cost_usd, user_email AS cursor_email, kind, is_headless,
+       pulled_at
+FROM ({_USAGE_ROWS_SQL})
+"""
+
+FLAT_USAGE_PAGES_SQL = f"""
+SELECT {", ".join(_USAGE_COLUMNS)} FROM ({_USAGE_ROWS_SQL})
+"""
+
+USAGE_KEYS_SQL = f"""
+SELECT page_id, position, {_FINGERPRINT_SQL} AS ext_id FROM ({_USAGE_ROWS_SQL})
+"""
+
+USAGE_MESSAGE_FIELDS_SQL = f"""
+SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({_MESSAGES_SQL})
+"""
+
+USAGE_ROWS_IN_WINDOW_SQL = f"""
+SELECT page_id, position, {_EPOCH_MS_SQL} AS timestamp_ms, user_email FROM ({_USAGE_ROWS_SQL})
+WHERE {_EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
+  AND (owner_email IS NULL OR user_email IS NULL OR user_email = '' OR user_email = owner_email)
+"""
+
+FIRST_BILLING_ARRIVALS_SQL = f"""
+SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({_MESSAGES_SQL})
+QUALIFY row_number() OVER (PARTITION BY ext_id ORDER BY pulled_at, page_id, position) = 1
+"""
+
+_DAILY_ROWS_SQL = """
+SELECT pull_id, pulled_at, position, d.userId AS user_id, d.email AS email, d."day" AS "day", d.date AS date,
+       d.mostUsedModel AS most_used_model, d.totalLinesAdded AS total_lines_added,
+       d.totalLinesDeleted AS total_lines_deleted, d.acceptedLinesAdded AS accepted_lines_added,
+       d.acceptedLinesDeleted AS accepted_lines_deleted, d.totalApplies AS total_applies,
+       d.totalAccepts AS total_accepts, d.totalRejects AS total_rejects, d.totalTabsShown AS total_tabs_shown,
+       d.totalTabsAccepted AS total_tabs_accepted, d.chatRequests AS chat_requests,
+       d.agentRequests AS agent_requests, d.composerRequests AS composer_requests
+FROM (SELECT *, unnest(data) AS d, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS position FROM daily_pages)
+"""
+
+FLAT_DAILY_PAGES_SQL = _DAILY_ROWS_SQL
+
+DAILY_EVENT_FIELDS_SQL = f"""
+SELECT pull_id, position,
+       'cursor-daily:' || coalesce(user_id, 'undefined') || ':' || coalesce("day", 'undefined') AS ext_id,
+       'daily:' || coalesce("day", 'undefined') AS session_id,
+       coalesce(CASE WHEN regexp_full_match(date, '[0-9]+') THEN make_timestamp_ms(TRY_CAST(date AS BIGINT))
+                     ELSE timezone('UTC', TRY_CAST(date AS TIMESTAMPTZ)) END,
+                CAST(TRY_STRPTIME("day", '%Y-%m-%d') AS TIMESTAMP)) AS ts,
+       most_used_model AS model, email, "day",
+       coalesce(total_lines_added, 0) AS lines_added, coalesce(total_lines_deleted, 0) AS lines_deleted,
+       coalesce(accepted_lines_added, 0) AS accepted_lines_added,
+       coalesce(accepted_lines_deleted, 0) AS accepted_lines_deleted, coalesce(total_applies, 0) AS applies,
+       coalesce(total_accepts, 0) AS accepts, coalesce(total_rejects, 0) AS rejects,
+       coalesce(total_tabs_shown, 0) AS tabs_shown, coalesce(total_tabs_accepted, 0) AS tabs_accepted,
+       coalesce(chat_requests, 0) AS chat_requests, coalesce(agent_requests, 0) AS agent_requests,
+       coalesce(composer_requests, 0) AS composer_requests
+FROM ({_DAILY_ROWS_SQL})
+"""

@@ -189,3 +189,89 @@ def rebuild_event_table_job(spark: SparkSession, tables_dir: str, table: EventTa
     ]
     rebuilt = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     return table.replace(rebuilt)
+
+
+# DuckDB statements of the same jobs, over the landed tables registered as views.
+
+_STORED = ("ts, source, session_id, \"user\", event, tool, project, task_id, model, tokens_in, tokens_out, "
+           "cache_read, cache_write, cost_usd, ext_id, meta")
+
+REOFFERED_EVENTS_SQL = f"""
+WITH existing AS (SELECT source, ext_id FROM usage_events
+                  WHERE ts < TIMESTAMPTZ '2026-10-01 00:00:00+00' AND ext_id IS NOT NULL),
+     offered AS (SELECT * FROM usage_events
+                 WHERE ts IS NOT NULL AND source IS NOT NULL AND session_id IS NOT NULL AND "user" IS NOT NULL
+                   AND event IS NOT NULL),
+     firsts AS (SELECT * FROM offered WHERE ext_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY source, ext_id ORDER BY event_id) = 1)
+SELECT {_STORED} FROM offered WHERE ext_id IS NULL
+UNION ALL
+SELECT {_STORED} FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM existing x WHERE x.source = f.source AND x.ext_id = f.ext_id)
+"""
+
+_VIOLATIONS = """list_filter([
+    CASE WHEN source IS NULL OR source NOT IN ('claude-code', 'cursor', 'other') THEN 'source' END,
+    CASE WHEN event IS NULL OR event NOT IN ('session_start', 'prompt', 'tool_use', 'message', 'productivity',
+                                             'stop', 'error') THEN 'event' END,
+    CASE WHEN coalesce(session_id, '') = '' THEN 'session_id' END,
+    CASE WHEN coalesce("user", '') = '' THEN 'user' END,
+    CASE WHEN tokens_in < 0 THEN 'tokens_in' END,
+    CASE WHEN tokens_out < 0 THEN 'tokens_out' END,
+    CASE WHEN cache_read < 0 THEN 'cache_read' END,
+    CASE WHEN cache_write < 0 THEN 'cache_write' END,
+    CASE WHEN cost_usd < 0 THEN 'cost_usd' END,
+    CASE WHEN NOT coalesce(json_valid(meta) AND json_type(meta) = 'OBJECT', false) THEN 'meta' END
+  ], lambda v: v IS NOT NULL)"""
+
+EVENT_VIOLATIONS_SQL = f"""
+SELECT event_id, violations FROM (SELECT event_id, {_VIOLATIONS} AS violations FROM usage_events)
+WHERE len(violations) > 0
+"""
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT reason, count(*) AS "rows" FROM (SELECT unnest({_VIOLATIONS}) AS reason FROM usage_events) GROUP BY reason
+"""
+
+
+def _billing_window_sql() -> str:
+    from usagelens.plans.editor import _EPOCH_MS_SQL, _MESSAGES_SQL
+
+    return f"""
+WITH m AS (SELECT * FROM ({_MESSAGES_SQL.replace('pulled_at', 'pulled_at, "timestamp"', 1)})),
+     firsts AS (SELECT * FROM m WHERE {_EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
+                QUALIFY row_number() OVER (PARTITION BY ext_id ORDER BY pulled_at, page_id, position) = 1)
+SELECT ts, 'cursor' AS source, session_id, 'self' AS "user", 'message' AS event, CAST(NULL AS VARCHAR) AS tool,
+       CAST(NULL AS VARCHAR) AS project, CAST(NULL AS VARCHAR) AS task_id, model, tokens_in, tokens_out,
+       cache_read, cache_write, cost_usd, ext_id,
+       CAST(to_json(struct_pack(cursorEmail := cursor_email, kind := kind, isHeadless := is_headless)) AS VARCHAR)
+         AS meta
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM usage_events x WHERE x.source = 'cursor' AND x.ext_id = f.ext_id)
+"""
+
+
+def _daily_sql() -> str:
+    from usagelens.plans.editor import DAILY_EVENT_FIELDS_SQL
+
+    fields = DAILY_EVENT_FIELDS_SQL.replace("SELECT pull_id, position,", "SELECT pull_id, position, pulled_at,", 1)
+    meta = ("struct_pack(email := email, \"day\" := \"day\", linesAdded := lines_added, "
+            "linesDeleted := lines_deleted, acceptedLinesAdded := accepted_lines_added, "
+            "acceptedLinesDeleted := accepted_lines_deleted, applies := applies, accepts := accepts, "
+            "rejects := rejects, tabsShown := tabs_shown, tabsAccepted := tabs_accepted, "
+            "chatRequests := chat_requests, agentRequests := agent_requests, composerRequests := composer_requests)")
+    return f"""
+WITH firsts AS (SELECT * FROM ({fields})
+                QUALIFY row_number() OVER (PARTITION BY ext_id ORDER BY pulled_at, pull_id, position) = 1)
+SELECT ts, 'cursor' AS source, session_id, 'self' AS "user", 'productivity' AS event,
+       CAST(NULL AS VARCHAR) AS tool, CAST(NULL AS VARCHAR) AS project, CAST(NULL AS VARCHAR) AS task_id, model,
+       CAST(0 AS BIGINT) AS tokens_in, CAST(0 AS BIGINT) AS tokens_out, CAST(0 AS BIGINT) AS cache_read,
+       CAST(0 AS BIGINT) AS cache_write, CAST(NULL AS DECIMAL(18,8)) AS cost_usd, ext_id,
+       CAST(to_json({meta}) AS VARCHAR) AS meta
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM usage_events x WHERE x.source = 'cursor' AND x.ext_id = f.ext_id)
+"""
+
+
+NEW_BILLING_EVENTS_30D_SQL = _billing_window_sql()
+NEW_DAILY_EVENTS_SQL = _daily_sql()
