@@ -38,6 +38,18 @@ def _chunked(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_objects(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Lines whose text parses as a JSON object, as `record`, with the `keep` columns."""
+    return lines.where(F.col("line").rlike(_JSON_OBJECT_START)).select(
+        *keep, F.try_parse_json("line").alias("record")
+    ).where(F.col("record").isNotNull())
+
+
+def timestamp_text() -> Column:
+    """A parsed line's `timestamp` as text; lines with non-empty text move the latency clock."""
+    return _get("$.timestamp")
+
+
 def line_facts(lines: DataFrame) -> DataFrame:
     """One row per distinct line that parses as a JSON object, with its event fields.
 
@@ -46,17 +58,32 @@ def line_facts(lines: DataFrame) -> DataFrame:
     (milliseconds since the previous timestamped line of any kind in the same
     file, floored at 0) and every field the event builders need, but not the
     raw text, so later shuffles move narrow rows.
+
+    When `lines` carries `prev_ts_text` (the previous timestamped line's text,
+    as a stream keeps it across micro-batches) the lines are taken as
+    distinct already and latency comes from that column instead of a window.
     """
+    hook_cols = [c for c in ("hook_session_id", "collected_at") if c in lines.columns]
+    if "prev_ts_text" in lines.columns:
+        parsed = parse_objects(lines, ["transcript_id", "line_no", *hook_cols, "prev_ts_text"])
+        return _event_fields(parsed, hook_cols + ["prev_ts_text"]).withColumn(
+            "latency_ms", _latency(F.col("ts"), iso_instant(F.col("prev_ts_text")))
+        ).drop("prev_ts_text")
     chunked = _chunked(lines)
-    hook_cols = [c for c in ("hook_session_id", "collected_at") if c in chunked.columns]
-    parsed = chunked.where(F.col("line").rlike(_JSON_OBJECT_START)).select(
-        "transcript_id", "line_no", "chunk", *hook_cols,
-        F.try_parse_json("line").alias("record"),
-    ).where(F.col("record").isNotNull())
+    parsed = parse_objects(chunked, ["transcript_id", "line_no", "chunk", *hook_cols])
+    return _with_latency(_event_fields(parsed, ["chunk", *hook_cols]))
 
-    ts_text = _get("$.timestamp")
-    facts = parsed.select(
-        "transcript_id", "line_no", "chunk", *hook_cols,
+
+def _latency(ts: Column, prev_ts: Column) -> Column:
+    return F.when(
+        ts.isNotNull() & prev_ts.isNotNull(), F.greatest(F.lit(0), F.unix_millis(ts) - F.unix_millis(prev_ts))
+    )
+
+
+def _event_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    ts_text = timestamp_text()
+    return parsed.select(
+        "transcript_id", "line_no", *keep,
         ts_text.alias("ts_text"),
         iso_instant(ts_text).alias("ts"),
         _get("$.uuid").alias("uuid"),
@@ -89,7 +116,6 @@ def line_facts(lines: DataFrame) -> DataFrame:
             ),
         ).alias("blocks"),
     )
-    return _with_latency(facts)
 
 
 def _with_latency(facts: DataFrame) -> DataFrame:
@@ -110,11 +136,7 @@ def _with_latency(facts: DataFrame) -> DataFrame:
     )
     prev = F.coalesce(F.last(mark, ignorenulls=True).over(earlier_lines), F.col("carry"))
     joined = facts.join(carry, ["transcript_id", "chunk"], "left").withColumn("prev", prev)
-    latency = F.when(
-        F.col("ts").isNotNull() & F.col("prev.ts").isNotNull(),
-        F.greatest(F.lit(0), F.unix_millis("ts") - F.unix_millis("prev.ts")),
-    )
-    return joined.withColumn("latency_ms", latency).drop("prev", "carry")
+    return joined.withColumn("latency_ms", _latency(F.col("ts"), F.col("prev.ts"))).drop("prev", "carry")
 
 
 def _project(cwd: Column) -> Column:

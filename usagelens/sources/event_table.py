@@ -2,14 +2,16 @@
 
 Layout under the table folder:
 
-    appended/<version>/batch_id=<id>/event_date=<yyyy-MM-dd>/part-*.parquet
+    appended/<version>/writer=<w>/batch_id=<id>/event_date=<yyyy-MM-dd>/part-*.parquet
     versions/v=<id>/part-*.parquet          whole-table rebuilds
     commits/part-*.parquet                  one row per finished rebuild
 
 An append writes each batch into its own `batch_id` partition with dynamic
 partition overwrite, so a retried batch replaces its earlier output instead
 of adding to it, and keys of the batch being retried never count as stored.
-Appends go on top of the current version (`base` before the first rebuild).
+Appends go on top of the current version (`base` before the first rebuild);
+each writer (one per feed stream, say) commits into its own folder, so
+concurrent writers never share a commit directory.
 A rebuild writes a complete new version and then commits one small row
 naming it; readers follow the newest commit, so they see either the old
 table or the new one, never a partial write.
@@ -69,7 +71,7 @@ class EventTable:
 
     def appended(self, exclude_batch: str | None = None) -> DataFrame:
         if not _exists(self.spark, self.appended_path):
-            return self.spark.createDataFrame([], EVENT_SCHEMA).withColumn("batch_id", F.lit(None).cast("string"))
+            return self._empty().withColumn("batch_id", F.lit(None).cast("string"))
         df = self.spark.read.parquet(self.appended_path)
         if exclude_batch is not None:
             df = df.where(F.col("batch_id") != F.lit(exclude_batch))
@@ -86,18 +88,19 @@ class EventTable:
         return as_events(self.spark.read.parquet(self.appended_path).where(F.col("batch_id") == F.lit(batch_id)))
 
     def append(self, batch: DataFrame, now: dt.datetime | str, batch_id: str | None = None,
-               order: str = ORDER_COLUMN) -> DataFrame:
+               order: str = ORDER_COLUMN, writer: str = "jobs") -> DataFrame:
         """Store the new events of `batch` and return the rows written.
 
         `batch` carries the arrival order column `order`.  Writing the same
         `batch_id` again replaces that batch's rows, so a retry is harmless.
+        Batch ids must be unique across writers.
         """
         batch_id = batch_id or uuid.uuid4().hex
         rows = events_to_write(batch, self.read(exclude_batch=batch_id), now, order)
-        self.write_batch(as_events(rows), batch_id)
+        self.write_batch(as_events(rows), batch_id, writer)
         return self.batch(batch_id)
 
-    def write_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: str, writer: str = "jobs") -> None:
         """Write already-deduplicated rows as batch `batch_id`, replacing an earlier try of it."""
         (
             rows.withColumn("batch_id", F.lit(batch_id))
@@ -105,7 +108,7 @@ class EventTable:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "event_date")
-            .parquet(self.appended_path)
+            .parquet(f"{self.appended_path}/writer={writer}")
         )
 
     def replace(self, rows: DataFrame) -> DataFrame:
