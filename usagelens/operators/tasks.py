@@ -196,14 +196,18 @@ def session_task_at(points: DataFrame, timeline: DataFrame) -> DataFrame:
     )
 
 
-def attribute_tasks(facts: DataFrame, timeline: DataFrame | None) -> DataFrame:
+def attribute_tasks(facts: DataFrame, timeline: DataFrame | None,
+                    points_from: DataFrame | None = None) -> DataFrame:
     """Add `task_id` and `task_origin` to transcript line facts.
 
     A line collected by a hook gets the task its collecting session had at
     `collected_at`; otherwise, or when that session had no task, the task
     named by the line's own branch.  The lookup runs over distinct
-    (session, collected_at) pairs, which are far fewer than lines, and joins
-    back on both keys.
+    (session, collected_at) pairs, which are far fewer than lines when a
+    hook collects many lines at once, and joins back on both keys.  The pairs
+    come from `points_from` when given (any frame with the two hook columns,
+    such as the staged fields the facts were built from), so the lookup does
+    not recompute the facts.
     """
     branch_task = extract_task_id(F.col("git_branch"))
     if timeline is None or "hook_session_id" not in facts.columns:
@@ -211,7 +215,7 @@ def attribute_tasks(facts: DataFrame, timeline: DataFrame | None) -> DataFrame:
             "task_origin", F.when(branch_task.isNotNull(), F.lit("branch"))
         )
     points = (
-        facts.where(F.col("hook_session_id").isNotNull() & F.col("collected_at").isNotNull())
+        (points_from if points_from is not None else facts).where(F.col("hook_session_id").isNotNull() & F.col("collected_at").isNotNull())
         .select(F.col("hook_session_id").alias("session_id"), F.col("collected_at").alias("at"))
         .distinct()
     )

@@ -1,6 +1,7 @@
 """Transcript normaliser: landed lines to message, tool_use and error events.
 
-The whole normaliser reads the lines once.  Lines are shuffled a single time,
+Lines are parsed where they are read, so the raw text (prompts, pasted logs,
+tool output) is never shuffled.  The narrow parsed fields are shuffled once,
 by transcript and by a chunk of 4,096 line numbers, so that one very long
 transcript (a CI agent, say) is spread over many tasks.  Inside a chunk a
 window finds each line's previous timestamp; the carry from earlier chunks
@@ -26,16 +27,13 @@ def _get(path: str, typ: str = "string") -> Column:
     return F.try_variant_get(F.col("record"), path, typ)
 
 
-def _chunked(lines: DataFrame) -> DataFrame:
-    """Distinct lines, co-partitioned by (transcript_id, chunk) for the windows below."""
-    keep = [c for c in ("hook_session_id", "collected_at") if c in lines.columns]
-    with_chunk = lines.select(
-        "transcript_id", "line_no", "line", *keep,
-        F.shiftright("line_no", CHUNK_BITS).alias("chunk"),
-    )
-    return with_chunk.repartition("transcript_id", "chunk").dropDuplicates(
-        ["transcript_id", "chunk", "line_no"]
-    )
+def _chunked(fields: DataFrame) -> DataFrame:
+    """Distinct lines, co-partitioned by (transcript_id, chunk) for the windows below.
+
+    Copies of a re-landed line have equal fields, so any one of them is kept.
+    """
+    with_chunk = fields.withColumn("chunk", F.shiftright("line_no", CHUNK_BITS))
+    return with_chunk.repartition("transcript_id", "chunk").dropDuplicates(["transcript_id", "chunk", "line_no"])
 
 
 def parse_objects(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -53,25 +51,35 @@ def timestamp_text() -> Column:
 def line_facts(lines: DataFrame) -> DataFrame:
     """One row per distinct line that parses as a JSON object, with its event fields.
 
-    Input columns: `transcript_id`, `line_no`, `line`, and optionally
-    `hook_session_id` and `collected_at`.  The result carries the turn latency
-    (milliseconds since the previous timestamped line of any kind in the same
-    file, floored at 0) and every field the event builders need, but not the
-    raw text, so later shuffles move narrow rows.
+    Input: raw lines (`transcript_id`, `line_no`, `line`, and optionally
+    `hook_session_id` and `collected_at`) or their `line_fields`.  The result
+    carries the turn latency (milliseconds since the previous timestamped line
+    of any kind in the same file, floored at 0) and every field the event
+    builders need, but not the raw text.  Lines are parsed where they are
+    read and only the narrow fields are shuffled.  The latency carry reads
+    the fields twice, so callers with large inputs pass staged fields (see
+    `usagelens.session.stage`) rather than raw lines.
+    """
+    fields = lines if "ts_text" in lines.columns else line_fields(lines)
+    return _with_latency(_chunked(fields))
 
-    When `lines` carries `prev_ts_text` (the previous timestamped line's text,
-    as a stream keeps it across micro-batches) the lines are taken as
-    distinct already and latency comes from that column instead of a window.
+
+def line_fields(lines: DataFrame) -> DataFrame:
+    """Event fields of every line that parses as a JSON object, without latency or deduplication.
+
+    The row-local half of `line_facts`, for callers that order lines
+    themselves, such as a stream carrying each transcript's clock.
     """
-    hook_cols = [c for c in ("hook_session_id", "collected_at") if c in lines.columns]
-    if "prev_ts_text" in lines.columns:
-        parsed = parse_objects(lines, ["transcript_id", "line_no", *hook_cols, "prev_ts_text"])
-        return _event_fields(parsed, hook_cols + ["prev_ts_text"]).withColumn(
-            "latency_ms", _latency(F.col("ts"), iso_instant(F.col("prev_ts_text")))
-        ).drop("prev_ts_text")
-    chunked = _chunked(lines)
-    parsed = parse_objects(chunked, ["transcript_id", "line_no", "chunk", *hook_cols])
-    return _with_latency(_event_fields(parsed, ["chunk", *hook_cols]))
+    keep = [c for c in ("hook_session_id", "collected_at", "prev_ts_text") if c in lines.columns]
+    parsed = parse_objects(lines, ["transcript_id", "line_no", *keep])
+    return _event_fields(parsed, keep)
+
+
+def with_carried_latency(fields: DataFrame) -> DataFrame:
+    """`line_fields` rows with `prev_ts_text` (the previous timestamped line's text) to line facts."""
+    return fields.withColumn(
+        "latency_ms", _latency(F.col("ts"), iso_instant(F.col("prev_ts_text")))
+    ).drop("prev_ts_text")
 
 
 def _latency(ts: Column, prev_ts: Column) -> Column:

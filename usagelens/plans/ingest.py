@@ -16,9 +16,9 @@ from usagelens.operators import events as EV
 from usagelens.operators import transcripts as TR
 from usagelens.plans.editor import BACKFILL_END, backfill_range, daily_rows, usage_rows
 from usagelens.plans.reports import events
-from usagelens.plans.transcripts import attributed_events, lines, payloads
+from usagelens.plans.transcripts import attributed_events, facts, payloads
 from usagelens.schema import EVENT_COLUMNS
-from usagelens.session import configure, run_dir
+from usagelens.session import configure, run_dir, stage
 from usagelens.sources.event_table import EventTable
 from usagelens.sources.tables import table_path
 
@@ -34,8 +34,7 @@ def event_table(spark: SparkSession, tables_dir: str, path: str | None = None) -
 
 def backfill_transcript_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcript events as a backfill sees them: tasks from each line's own branch only."""
-    plain = lines(spark, tables_dir).drop("hook_session_id", "collected_at")
-    return TR.transcript_events(TR.line_facts(plain))
+    return TR.transcript_events(facts(spark, tables_dir, with_hooks=False))
 
 
 def backfill_transcripts_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None,
@@ -46,7 +45,7 @@ def backfill_transcripts_job(spark: SparkSession, tables_dir: str, table: EventT
     written next to the table.
     """
     table = table or event_table(spark, tables_dir)
-    batch = backfill_transcript_events(spark, tables_dir)
+    batch = stage(spark, backfill_transcript_events(spark, tables_dir), "transcript_batch")
     written = table.append(batch, now)
     EV.ingest_report(batch, written).write.mode("overwrite").parquet(f"{table.path}/reports/transcripts")
     return written
@@ -54,7 +53,7 @@ def backfill_transcripts_job(spark: SparkSession, tables_dir: str, table: EventT
 
 def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offered and newly written transcript events per source and event, against the stored table."""
-    batch = attributed_events(spark, tables_dir)
+    batch = stage(spark, attributed_events(spark, tables_dir), "transcript_batch")
     written = EV.events_to_write(batch, events(spark, tables_dir), INGEST_NOW)
     return EV.ingest_report(batch, written)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from usagelens.operators import tasks as TK
 from usagelens.operators import transcripts as TR
-from usagelens.session import configure
+from usagelens.session import configure, stage
 from usagelens.sources.tables import read_hook_table, read_transcript_lines, table_path
 from usagelens.sources.transcripts import read_transcripts
 from usagelens.schema import EVENT_COLUMNS
@@ -32,9 +32,27 @@ def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.task_timeline(payloads(spark, tables_dir))
 
 
+def staged_fields(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> DataFrame:
+    """The narrow parsed fields of every landed line, written once as a staged table.
+
+    Without `with_hooks` the collecting session is dropped, as a backfill
+    treats every line.
+    """
+    raw = lines(spark, tables_dir)
+    if not with_hooks:
+        raw = raw.drop("hook_session_id", "collected_at")
+    return stage(spark, TR.line_fields(raw), "line_fields")
+
+
+def facts(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> DataFrame:
+    """Line facts of every landed line, with latency."""
+    return TR.line_facts(staged_fields(spark, tables_dir, with_hooks))
+
+
 def attributed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line facts with each line's task as its collecting session had it, else its branch's."""
-    return TK.attribute_tasks(TR.line_facts(lines(spark, tables_dir)), timeline(spark, tables_dir))
+    fields = staged_fields(spark, tables_dir)
+    return TK.attribute_tasks(TR.line_facts(fields), timeline(spark, tables_dir), points_from=fields)
 
 
 def read_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,22 +62,22 @@ def read_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def turn_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milliseconds since the previous timestamped line of the same file."""
-    return TR.turn_latency(TR.line_facts(lines(spark, tables_dir)))
+    return TR.turn_latency(facts(spark, tables_dir, with_hooks=False))
 
 
 def transcript_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One message per assistant line carrying usage."""
-    return TR.transcript_messages(TR.line_facts(lines(spark, tables_dir)))
+    return TR.transcript_messages(facts(spark, tables_dir, with_hooks=False))
 
 
 def transcript_tool_uses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tool_use per tool block of message lines."""
-    return TR.transcript_tool_uses(TR.line_facts(lines(spark, tables_dir)))
+    return TR.transcript_tool_uses(facts(spark, tables_dir, with_hooks=False))
 
 
 def transcript_tool_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One error per failed tool result of user lines."""
-    return TR.transcript_tool_errors(TR.line_facts(lines(spark, tables_dir)))
+    return TR.transcript_tool_errors(facts(spark, tables_dir, with_hooks=False))
 
 
 def attributed_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -44,3 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/usagelens/{job}/{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as a table in the shared folder and read it back.
+
+    Used where an expensive intermediate feeds several consumers: they scan
+    the written columns instead of recomputing the intermediate, and the
+    table survives the loss of any executor.
+    """
+    path = run_dir(spark, f"stage/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
