@@ -70,12 +70,17 @@ def new_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_events_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
-    """Re-offer the stored events, in event_id order, to a table holding those before October."""
+    """Re-offer the stored events, in event_id order, to a table holding those before October.
+
+    A replay of an earlier delivery: only keyless rows and keys first stored
+    from October on are written again.
+    """
     configure(spark)
     stored = events(spark, tables_dir)
-    base = stored.where(F.col("ts") < F.lit("2026-10-01 00:00:00").cast("timestamp"))
-    table = table or EventTable(spark, run_dir(spark, "events"))
-    table.write_batch(EV.as_events(base), "existing")
+    if table is None:
+        seed = f"{run_dir(spark, 'events')}"
+        stored.where(F.col("ts") < F.lit("2026-10-01 00:00:00").cast("timestamp")).write.parquet(f"{seed}/seed")
+        table = EventTable(spark, f"{seed}/table", base=f"{seed}/seed")
     batch = stored.withColumn("_order", F.col("event_id")).drop("event_id")
     return table.append(batch, INGEST_NOW)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from usagelens.operators import tasks as TK
 from usagelens.operators import transcripts as TR
-from usagelens.session import configure, stage
+from usagelens.session import configure, spread, stage
 from usagelens.sources.tables import read_hook_table, read_transcript_lines, table_path
 from usagelens.sources.transcripts import read_transcripts
 from usagelens.schema import EVENT_COLUMNS
@@ -41,7 +41,7 @@ def staged_fields(spark: SparkSession, tables_dir: str, with_hooks: bool = True)
     raw = lines(spark, tables_dir)
     if not with_hooks:
         raw = raw.drop("hook_session_id", "collected_at")
-    return stage(spark, TR.line_fields(raw), "line_fields")
+    return stage(spark, TR.line_fields(spread(spark, raw)), "line_fields")
 
 
 def facts(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> DataFrame:

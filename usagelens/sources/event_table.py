@@ -2,19 +2,22 @@
 
 Layout under the table folder:
 
-    appended/<version>/writer=<w>/batch_id=<id>/event_date=<yyyy-MM-dd>/part-*.parquet
-    versions/v=<id>/part-*.parquet          whole-table rebuilds
-    commits/part-*.parquet                  one row per finished rebuild
+    appended/<version>/writer=<w>/batch_id=<id>/part-*.parquet   appended batches
+    versions/v=<id>/event_date=<yyyy-MM-dd>/part-*.parquet        whole-table rebuilds
+    commits/part-*.parquet                                       one row per finished rebuild
 
 An append writes each batch into its own `batch_id` partition with dynamic
 partition overwrite, so a retried batch replaces its earlier output instead
 of adding to it, and keys of the batch being retried never count as stored.
-Appends go on top of the current version (`base` before the first rebuild);
-each writer (one per feed stream, say) commits into its own folder, so
-concurrent writers never share a commit directory.
-A rebuild writes a complete new version and then commits one small row
-naming it; readers follow the newest commit, so they see either the old
-table or the new one, never a partial write.
+Rows of a batch are sorted by time, so Parquet statistics let period filters
+skip row groups; a batch is rebalanced into files of the advisory size, so a
+small micro-batch writes one file.  Appends go on top of the current version
+(`base` before the first rebuild); each writer (one per feed stream, say)
+commits into its own folder, so concurrent writers never share a commit
+directory.  A rebuild writes a complete new version, partitioned by UTC
+date, and then commits one small row naming it; readers follow the newest
+commit, so they see either the old table or the new one, never a partial
+write.
 """
 
 from __future__ import annotations
@@ -24,18 +27,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from usagelens.operators.events import ORDER_COLUMN, as_events, events_to_write
 from usagelens.schema import EVENT_COLUMNS, EVENT_SCHEMA, STORED_EVENT_SCHEMA
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+APPENDED_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.StringType())]
+)
+COMMIT_SCHEMA = "version string, committed_at timestamp"
 
 
 class EventTable:
@@ -46,79 +47,85 @@ class EventTable:
         self.path = path.rstrip("/")
         self.base = base
 
-    @property
-    def appended_path(self) -> str:
-        return f"{self.path}/appended/{self._current_version() or 'base'}"
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], EVENT_SCHEMA)
+    def _try_read(self, path: str, schema) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
 
-    def _current_version(self) -> str | None:
-        commits = f"{self.path}/commits"
-        if not _exists(self.spark, commits):
+    def current_version(self) -> str | None:
+        """The newest committed rebuild, or None before the first one."""
+        commits = self._try_read(f"{self.path}/commits", COMMIT_SCHEMA)
+        if commits is None:
             return None
-        last = self.spark.read.parquet(commits).orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+        last = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
         return None if last is None else last["version"]
 
-    def base_events(self) -> DataFrame:
-        """The table's rows before any append: the newest rebuild, else the landed base."""
-        version = self._current_version()
+    def _appended_root(self, version: str | None) -> str:
+        return f"{self.path}/appended/{version or 'base'}"
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], EVENT_SCHEMA)
+
+    def base_events(self, version: str | None = None) -> DataFrame:
+        """The table's rows before any append: the given or newest rebuild, else the landed base."""
+        version = version or self.current_version()
         if version is not None:
             return as_events(self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.path}/versions/v={version}"))
         if self.base is not None:
             return as_events(self.spark.read.schema(STORED_EVENT_SCHEMA).parquet(self.base))
         return self._empty()
 
-    def appended(self, exclude_batch: str | None = None) -> DataFrame:
-        if not _exists(self.spark, self.appended_path):
-            return self._empty().withColumn("batch_id", F.lit(None).cast("string"))
-        df = self.spark.read.parquet(self.appended_path)
+    def appended(self, exclude_batch: str | None = None, version: str | None = None) -> DataFrame:
+        """Rows appended on top of the current version, with their `writer` and `batch_id`."""
+        df = self._try_read(self._appended_root(version or self.current_version()), APPENDED_SCHEMA)
+        if df is None:
+            return self.spark.createDataFrame([], APPENDED_SCHEMA)
         if exclude_batch is not None:
             df = df.where(F.col("batch_id") != F.lit(exclude_batch))
         return df
 
     def read(self, exclude_batch: str | None = None) -> DataFrame:
         """Every stored event, event columns only."""
-        return self.base_events().unionByName(as_events(self.appended(exclude_batch)))
-
-    def batch(self, batch_id: str) -> DataFrame:
-        """The rows one append wrote, read back from storage."""
-        if not _exists(self.spark, self.appended_path):
-            return self._empty()
-        return as_events(self.spark.read.parquet(self.appended_path).where(F.col("batch_id") == F.lit(batch_id)))
+        version = self.current_version()
+        return self.base_events(version).unionByName(as_events(self.appended(exclude_batch, version)))
 
     def append(self, batch: DataFrame, now: dt.datetime | str, batch_id: str | None = None,
                order: str = ORDER_COLUMN, writer: str = "jobs") -> DataFrame:
-        """Store the new events of `batch` and return the rows written.
+        """Store the new events of `batch` and return the rows written, read back from storage.
 
         `batch` carries the arrival order column `order`.  Writing the same
         `batch_id` again replaces that batch's rows, so a retry is harmless.
         Batch ids must be unique across writers.
         """
         batch_id = batch_id or uuid.uuid4().hex
-        rows = events_to_write(batch, self.read(exclude_batch=batch_id), now, order)
-        self.write_batch(as_events(rows), batch_id, writer)
-        return self.batch(batch_id)
-
-    def write_batch(self, rows: DataFrame, batch_id: str, writer: str = "jobs") -> None:
-        """Write already-deduplicated rows as batch `batch_id`, replacing an earlier try of it."""
+        version = self.current_version()
+        existing = self.base_events(version).unionByName(as_events(self.appended(batch_id, version)))
+        rows = events_to_write(batch, existing, now, order)
+        folder = f"{self._appended_root(version)}/writer={writer}"
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .withColumn("event_date", F.date_format("ts", "yyyy-MM-dd"))
+            as_events(rows).withColumn("batch_id", F.lit(batch_id))
+            .hint("rebalance", "batch_id")
+            .sortWithinPartitions("ts")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "event_date")
-            .parquet(f"{self.appended_path}/writer={writer}")
+            .partitionBy("batch_id")
+            .parquet(folder)
         )
+        written = self._try_read(f"{folder}/batch_id={batch_id}", EVENT_SCHEMA)
+        return self._empty() if written is None else as_events(written)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table by `rows`; readers switch only once the new version is complete."""
         version = uuid.uuid4().hex
-        target = f"{self.path}/versions/v={version}"
-        as_events(rows).write.mode("errorifexists").parquet(target)
-        committed = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc))], "version string, committed_at timestamp"
+        (
+            as_events(rows).withColumn("event_date", F.date_format("ts", "yyyy-MM-dd"))
+            .hint("rebalance", "event_date")
+            .write.mode("errorifexists")
+            .partitionBy("event_date")
+            .parquet(f"{self.path}/versions/v={version}")
         )
+        committed = self.spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
         committed.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return self.read()
 
