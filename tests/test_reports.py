@@ -36,6 +36,8 @@ CASES = [
     (P.filter_events_job, P.SELF_BILLING_MESSAGES_SQL, False),
     (P.filter_period_job, P.SEVEN_DAY_PERIOD_SQL, False),
     (P.read_events_job, P.ALL_EVENTS_SQL, False),
+    (P.token_usage_by_project_job, P.PROJECT_TOKENS_SQL, False),
+    (P.query_usage_by_event_job, P.EVENTS_PER_KIND_SQL, True),
 ]
 
 

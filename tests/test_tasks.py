@@ -160,3 +160,23 @@ def test_timeline_rule_on_built_payloads(spark):
         ("s1", "EF-3", "explicit", t0 + dt.timedelta(days=2), None, 4),
         ("unknown", "spike", "file", t0, None, 5),
     ], key=str)
+
+
+def test_active_task_per_key(spark):
+    t0 = dt.datetime(2026, 9, 1, 9, 0)
+    rows = [
+        ("s1", "AB-1", "branch", t0, None, 1, "u1"),
+        ("s2", "CD-2", "explicit", t0 + dt.timedelta(hours=1), None, 2, "u1"),
+        ("s3", "EF-3", "file", t0 + dt.timedelta(hours=1), None, 3, "u1"),
+        ("s4", "GH-4", "prompt", t0, t0 + dt.timedelta(hours=5), 4, "u2"),
+        ("s4", "IJ-5", "explicit", t0 + dt.timedelta(hours=5), None, 5, "u2"),
+    ]
+    timeline = spark.createDataFrame(
+        rows, "session_id string, task_id string, origin string, valid_from timestamp, valid_to timestamp, "
+              "seq bigint, user string"
+    )
+    got = sorted(tuple(r) for r in TK.active_task(timeline, by=("user",)).collect())
+    assert got == [("u1", "s3", "EF-3", "file", t0 + dt.timedelta(hours=1)),
+                   ("u2", "s4", "IJ-5", "explicit", t0 + dt.timedelta(hours=5))]
+    assert [tuple(r) for r in TK.active_task(timeline).collect()] == [
+        ("s4", "IJ-5", "explicit", t0 + dt.timedelta(hours=5))]

@@ -148,13 +148,20 @@ def current_task(timeline: DataFrame) -> DataFrame:
     )
 
 
-def active_task(timeline: DataFrame) -> DataFrame:
-    """At most one row: the most recently set present task, ties to the larger seq."""
-    return (
-        timeline.where(F.col("valid_to").isNull())
-        .orderBy(F.col("valid_from").desc(), F.col("seq").desc())
-        .limit(1)
-        .select("session_id", "task_id", "origin", F.col("valid_from").alias("at"))
+def active_task(timeline: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The most recently set present task, ties to the larger seq: one row, or one per `by` key.
+
+    `by` names columns of `timeline` (a user, say) to find the active task of
+    each.  Per key the choice is a grouped maximum, combined map-side.
+    """
+    present = timeline.where(F.col("valid_to").isNull())
+    if not by:
+        return present.orderBy(F.col("valid_from").desc(), F.col("seq").desc()).limit(1).select(
+            "session_id", "task_id", "origin", F.col("valid_from").alias("at")
+        )
+    latest = F.max(F.struct("valid_from", "seq", "session_id", "task_id", "origin")).alias("_latest")
+    return present.groupBy(*by).agg(latest).select(
+        *by, "_latest.session_id", "_latest.task_id", "_latest.origin", F.col("_latest.valid_from").alias("at")
     )
 
 

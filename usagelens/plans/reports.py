@@ -426,3 +426,21 @@ def read_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ALL_EVENTS_SQL = "SELECT * FROM usage_events"
+
+
+def token_usage_by_project_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token and cost totals of messages per project over all time; billing rows have no project."""
+    return R.token_usage(events(spark, tables_dir), "project", period="all")
+
+
+PROJECT_TOKENS_SQL = _token_sql("project")
+
+
+def query_usage_by_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per event kind over the whole table."""
+    return R.query_usage(events(spark, tables_dir), "event", period="all")
+
+
+EVENTS_PER_KIND_SQL = """
+SELECT event AS bucket, count(*) AS count FROM usage_events GROUP BY 1 ORDER BY 1
+"""
