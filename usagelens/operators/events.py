@@ -59,11 +59,17 @@ def new_events(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """Batch rows whose (source, ext_id) is not stored; rows without a key always pass.
 
     Keyless rows go around the join, so they neither shuffle nor skew it.
+    The stored keys are first matched against the batch's distinct keys: for
+    a micro-batch that side is small, and adaptive execution broadcasts it
+    once its measured size is under the broadcast threshold, so the stored
+    keys are filtered where they are read instead of being shuffled; a large
+    batch gets a sort-merge join.  The keys found are at most the batch's.
     """
-    keyed = batch.where(F.col("ext_id").isNotNull()).join(
-        stored_keys(existing), ["source", "ext_id"], "left_anti"
-    ).select(*batch.columns)
-    return keyed.unionByName(batch.where(F.col("ext_id").isNull()))
+    keyed = batch.where(F.col("ext_id").isNotNull())
+    batch_keys = keyed.select("source", "ext_id").distinct()
+    found = stored_keys(existing).join(batch_keys, ["source", "ext_id"], "inner")
+    fresh = keyed.join(found, ["source", "ext_id"], "left_anti").select(*batch.columns)
+    return fresh.unionByName(batch.where(F.col("ext_id").isNull()))
 
 
 def first_arrivals(batch: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
