@@ -8,6 +8,8 @@ read back from storage.  The writer's clock is `INGEST_NOW` unless given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,13 @@ def backfill_transcripts_job(spark: SparkSession, tables_dir: str, table: EventT
     """Append every landed transcript line's new events; return the rows written.
 
     An ingest report of offered and written rows per source and event is
-    written next to the table.
+    written next to the table, under the append's batch id.
     """
     table = table or event_table(spark, tables_dir)
     batch = stage(spark, backfill_transcript_events(spark, tables_dir), "transcript_batch")
-    written = table.append(batch, now)
-    EV.ingest_report(batch, written).write.mode("overwrite").parquet(f"{table.path}/reports/transcripts")
+    batch_id = uuid.uuid4().hex
+    written = table.append(batch, now, batch_id)
+    EV.ingest_report(batch, written).write.parquet(f"{table.path}/reports/transcripts/batch_id={batch_id}")
     return written
 
 
@@ -94,8 +97,8 @@ def quarantine_invalid_events_job(spark: SparkSession, tables_dir: str, out_dir:
     """Write clean and quarantined stored events; return quarantined rows per reason."""
     out = out_dir or run_dir(spark, "quarantine")
     clean, quarantined = EV.split_valid(events(spark, tables_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
     return EV.violation_counts(spark.read.parquet(f"{out}/quarantine"))
 
 
