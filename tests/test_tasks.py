@@ -180,3 +180,28 @@ def test_active_task_per_key(spark):
                    ("u2", "s4", "IJ-5", "explicit", t0 + dt.timedelta(hours=5))]
     assert [tuple(r) for r in TK.active_task(timeline).collect()] == [
         ("s4", "IJ-5", "explicit", t0 + dt.timedelta(hours=5))]
+
+
+def test_key_extraction_matches_python_rules_on_generated_text(spark):
+    """Spark's regular expressions against Python's on made-up strings built from tricky fragments."""
+    import random
+
+    from usagelens.functions.tasks import first_word, trim_unicode
+
+    fragments = ["PROJ-1", "PROJ-12", "\u00e9PAY-7", "feat_", "_CORE-3", "UTF-8", "ab-1x", "A-1", "ABCDEFGHIJK-1",
+                 "#task ", "# TASK ", "task:", "Task :", "subtask: ", "tarefa: ", "TAREFA :", " ", "\t",
+                 "\u00a0", "\u2003", "\ufeff", "\n", "x", "9", "-", "/", "CD-4", "cd-4", "ZZ-99x", "x1-2"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(fragments) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        "t", extract_task_id("t").alias("k"), extract_explicit_task("t").alias("e"),
+        trim_unicode("t").alias("tr"), first_word(trim_unicode("t")).alias("w"),
+    ).collect()
+    for r in got:
+        t = r["t"]
+        trimmed = B.trim(t)
+        assert r["k"] == B.task_key(t), t
+        assert r["e"] == B.explicit_key(t), t
+        assert r["tr"] == trimmed, t
+        assert r["w"] == (B.regex.split(rf"{B.WS}+", trimmed)[0] if trimmed else None), t
