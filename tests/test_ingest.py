@@ -208,3 +208,33 @@ def test_live_editor_sync_writes_each_key_once(spark):
     stored = {r[0] for r in duck(sf).execute(
         "SELECT ext_id FROM usage_events WHERE source = 'cursor' AND ext_id IS NOT NULL").fetchall()}
     assert not ({r[0] for r in keyed.select("ext_id").collect()} & stored)
+
+
+def test_key_rules_match_brute_force_on_generated_rows(spark):
+    """First arrivals and the stored-key check against plain Python on made-up rows with hot and null keys."""
+    import random
+
+    rng = random.Random(11)
+    sources = ["claude-code", "cursor"]
+    keys = [None, "hot"] + [f"k{i}" for i in range(40)]
+    batch = []
+    for i in range(2500):
+        key = "hot" if rng.random() < 0.33 else rng.choice(keys)
+        batch.append((rng.choice(sources), key, rng.randint(0, 50), f"v{i}"))
+    stored = [(rng.choice(sources), rng.choice(keys[1:])) for _ in range(30)] + [("cursor", None)]
+    b = spark.createDataFrame(batch, "source string, ext_id string, _order int, v string")
+    e = spark.createDataFrame(stored, "source string, ext_id string")
+
+    first = {}
+    for src, key, order, v in batch:
+        if key is not None and ((src, key) not in first or (order, v) < first[(src, key)][:2]):
+            first[(src, key)] = (order, v)
+    stored_set = {(s, k) for s, k in stored if k is not None}
+    expected_first = sorted([(s, k, o, v) for (s, k), (o, v) in first.items()]
+                            + [r for r in batch if r[1] is None], key=str)
+    got_first = sorted((tuple(r) for r in EV.first_arrivals(b).collect()), key=str)
+    assert got_first == expected_first
+
+    expected_new = sorted([r for r in batch if r[1] is None or (r[0], r[1]) not in stored_set], key=str)
+    got_new = sorted((tuple(r) for r in EV.new_events(b, e).collect()), key=str)
+    assert got_new == expected_new
