@@ -73,15 +73,17 @@ def session_start_tasks(payloads: DataFrame) -> DataFrame:
     """Per session-start payload: the task it opens with, from the override file, else the branch."""
     task, origin = _start_task()
     return payloads.where(F.col("kind") == "session_start").select(
-        "seq", "session_id", task.alias("task_id"), origin.alias("origin")
+        "seq", F.coalesce(F.col("session_id"), F.lit("unknown")).alias("session_id"),
+        task.alias("task_id"), origin.alias("origin"),
     )
 
 
 def task_candidates(payloads: DataFrame) -> DataFrame:
-    """Every non-null task hint of the start and prompt payloads of distinct payloads.
+    """Every non-null task hint of the start and prompt payloads, one per payload row.
 
-    Columns: session_id, seq, received_at, task_id, origin ('file', 'branch',
-    'explicit' or 'prompt').
+    Columns: session_id ('unknown' when missing), seq, received_at, task_id,
+    origin ('file', 'branch', 'explicit' or 'prompt').  A payload delivered
+    twice gives two equal rows.
     """
     start_task, start_origin = _start_task()
     explicit = extract_explicit_task(F.col("prompt"))
@@ -93,7 +95,10 @@ def task_candidates(payloads: DataFrame) -> DataFrame:
     )
     return (
         payloads.where(F.col("kind").isin("session_start", "prompt"))
-        .select("session_id", "seq", "received_at", task.alias("task_id"), origin.alias("origin"))
+        .select(
+            F.coalesce(F.col("session_id"), F.lit("unknown")).alias("session_id"),
+            "seq", "received_at", task.alias("task_id"), origin.alias("origin"),
+        )
         .where(F.col("task_id").isNotNull())
     )
 
@@ -101,12 +106,14 @@ def task_candidates(payloads: DataFrame) -> DataFrame:
 def task_timeline(payloads: DataFrame) -> DataFrame:
     """Each session's applied task changes with their validity range.
 
-    `payloads` are distinct payloads as `read_hook_payloads` returns them.
-    Applied rows are every explicit candidate plus the session's first
-    candidate in (received_at, seq) order; `valid_to` is the next applied
-    row's `valid_from`, NULL for the last.
+    `payloads` may hold a payload more than once (same seq, equal rows).
+    Candidates are extracted first and deduplicated by seq afterwards, so
+    only their narrow rows are shuffled, not the prompt text.  Applied rows
+    are every explicit candidate plus the session's first candidate in
+    (received_at, seq) order; `valid_to` is the next applied row's
+    `valid_from`, NULL for the last.
     """
-    cand = task_candidates(payloads)
+    cand = task_candidates(payloads).dropDuplicates(["seq"])
     first = cand.groupBy("session_id").agg(
         F.min(F.struct("received_at", "seq", "task_id", "origin")).alias("f")
     ).select("session_id", "f.received_at", "f.seq", "f.task_id", "f.origin")

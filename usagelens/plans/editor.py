@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from usagelens.operators import editor as ED
 from usagelens.operators.events import first_arrivals
-from usagelens.plans.transcripts import payloads
+from usagelens.operators.filters import as_instant
+from usagelens.operators.tasks import read_hook_payloads
+from usagelens.plans.transcripts import landed_payloads
 from usagelens.session import configure
 from usagelens.sources.tables import read_daily_page_table, read_usage_page_table, table_path
 
@@ -29,8 +31,7 @@ _MESSAGE_COLUMNS = (
 
 
 def backfill_range(end: str = BACKFILL_END, days: int = BACKFILL_DAYS) -> tuple[dt.datetime, dt.datetime]:
-    from usagelens.operators.filters import as_instant
-
+    """The closed billing window: `days` days up to `end`."""
     stop = as_instant(end)
     return stop - dt.timedelta(days=days), stop
 
@@ -89,9 +90,14 @@ def productivity_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ED.productivity_events(daily_rows(spark, tables_dir)).drop("pulled_at")
 
 
+def stop_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct end-of-turn payloads; stops are picked before deduplication, since copies are equal rows."""
+    return read_hook_payloads(landed_payloads(spark, tables_dir).where(F.col("kind") == "stop"))
+
+
 def stop_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every end-of-turn payload as a stop event's fields."""
-    return ED.stop_events(payloads(spark, tables_dir)).drop("received_at")
+    return ED.stop_events(stop_payloads(spark, tables_dir)).drop("received_at")
 
 
 # DuckDB statements of the same jobs, over the landed tables registered as views.

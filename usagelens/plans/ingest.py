@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from usagelens.operators import editor as ED
 from usagelens.operators import events as EV
 from usagelens.operators import transcripts as TR
-from usagelens.plans.editor import BACKFILL_END, backfill_range, daily_rows, usage_rows
+from usagelens.plans.editor import (
+    _EPOCH_MS_SQL,
+    _MESSAGES_SQL,
+    BACKFILL_END,
+    DAILY_EVENT_FIELDS_SQL,
+    backfill_range,
+    daily_rows,
+    stop_payloads,
+    usage_rows,
+)
 from usagelens.plans.reports import events
-from usagelens.plans.transcripts import attributed_events, facts, payloads
+from usagelens.plans.transcripts import attributed_events, facts
 from usagelens.schema import EVENT_COLUMNS
 from usagelens.session import configure, run_dir, stage
 from usagelens.sources.event_table import EventTable
@@ -116,6 +125,7 @@ def backfill_billing_job(spark: SparkSession, tables_dir: str, table: EventTable
 
 
 def daily_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-shape productivity events of every landed daily row."""
     return ED.productivity_stored_events(ED.productivity_events(daily_rows(spark, tables_dir)))
 
 
@@ -144,7 +154,8 @@ def backfill_editor_usage_job(spark: SparkSession, tables_dir: str, table: Event
 
 
 def stop_payload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ED.stop_stored_events(ED.stop_events(payloads(spark, tables_dir)))
+    """Stored-shape stop events of every distinct end-of-turn payload."""
+    return ED.stop_stored_events(ED.stop_events(stop_payloads(spark, tables_dir)))
 
 
 def ingest_stop_payloads_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
@@ -242,8 +253,6 @@ SELECT reason, count(*) AS "rows" FROM (SELECT unnest({_VIOLATIONS}) AS reason F
 
 
 def _billing_window_sql() -> str:
-    from usagelens.plans.editor import _EPOCH_MS_SQL, _MESSAGES_SQL
-
     return f"""
 WITH m AS (SELECT * FROM ({_MESSAGES_SQL.replace('pulled_at', 'pulled_at, "timestamp"', 1)})),
      firsts AS (SELECT * FROM m WHERE {_EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
@@ -259,8 +268,6 @@ WHERE NOT EXISTS (SELECT 1 FROM usage_events x WHERE x.source = 'cursor' AND x.e
 
 
 def _daily_sql() -> str:
-    from usagelens.plans.editor import DAILY_EVENT_FIELDS_SQL
-
     fields = DAILY_EVENT_FIELDS_SQL.replace("SELECT pull_id, position,", "SELECT pull_id, position, pulled_at,", 1)
     meta = ("struct_pack(email := email, \"day\" := \"day\", linesAdded := lines_added, "
             "linesDeleted := lines_deleted, acceptedLinesAdded := accepted_lines_added, "

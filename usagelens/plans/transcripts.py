@@ -22,14 +22,20 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_transcript_lines(spark, table_path(tables_dir, "transcript_lines"))
 
 
+def landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hook payloads as landed, copies included."""
+    configure(spark)
+    return read_hook_table(spark, table_path(tables_dir, "hook_payloads"))
+
+
 def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct hook payloads with 'unknown' for a missing session."""
-    configure(spark)
-    return TK.read_hook_payloads(read_hook_table(spark, table_path(tables_dir, "hook_payloads")))
+    return TK.read_hook_payloads(landed_payloads(spark, tables_dir))
 
 
 def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TK.task_timeline(payloads(spark, tables_dir))
+    """Every session's task history, from the landed payloads."""
+    return TK.task_timeline(landed_payloads(spark, tables_dir))
 
 
 def staged_fields(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> DataFrame:
