@@ -238,3 +238,15 @@ def test_key_rules_match_brute_force_on_generated_rows(spark):
     expected_new = sorted([r for r in batch if r[1] is None or (r[0], r[1]) not in stored_set], key=str)
     got_new = sorted((tuple(r) for r in EV.new_events(b, e).collect()), key=str)
     assert got_new == expected_new
+
+
+def test_compaction_keeps_rows_and_empties_appended(spark, tmp_path):
+    sf = folder("0.01")
+    table = EventTable(spark, str(tmp_path / "events"), base=os.path.join(sf, "usage_events.parquet"))
+    table.append(PI.stop_payload_events(spark, sf), PI.INGEST_NOW, batch_id="s1")
+    table.append(PI.daily_events(spark, sf), PI.INGEST_NOW, batch_id="d1")
+    before = spark_rows(table.read())
+    after = spark_rows(table.compact())
+    assert_same_rows(after, before)
+    assert table.appended().count() == 0
+    assert table.append(PI.stop_payload_events(spark, sf), PI.INGEST_NOW, batch_id="s2").count() == 0

@@ -115,6 +115,14 @@ class EventTable:
         written = self._try_read(f"{folder}/batch_id={batch_id}", EVENT_SCHEMA)
         return self._empty() if written is None else as_events(written)
 
+    def compact(self) -> DataFrame:
+        """Fold the appended batches into one new version, partitioned by date.
+
+        Readers keep seeing the same rows throughout.  Run it while no writer
+        appends: batches appended during the rewrite belong to the old version.
+        """
+        return self.replace(self.read())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table by `rows`; readers switch only once the new version is complete."""
         version = uuid.uuid4().hex
