@@ -192,6 +192,7 @@ def test_with_event_defaults_and_new_events(spark):
 
 
 def test_first_arrivals_keeps_null_keys_and_first_copy(spark):
+    # Made-up keyed rows.
     rows = [("s", "k1", 3, "late"), ("s", "k1", 1, "early"), ("s", None, 2, "a"), ("s", None, 2, "a"),
             ("t", "k1", 5, "other source")]
     df = spark.createDataFrame(rows, "source string, ext_id string, _order int, v string")

@@ -118,6 +118,7 @@ def test_task_drilldown_defaults_to_active_task(spark):
     assert row["models"] == [] and row["top_tools"] == []
 
 
+# Made-up branch names and prompt fragments.
 KEY_CASES = [
     ("proj-123", None), ("A-1", None), ("feat_PROJ-9", None), ("ABCDEFGHIJK-1", None),
     ("éPROJ-7", "PROJ-7"), ("UTF-8", "UTF-8"), ("PROJ-1 and PROJ-2", None), ("PROJ-1 then PROJ-1", "PROJ-1"),
@@ -141,6 +142,7 @@ def test_key_extraction_table(spark):
 def test_timeline_rule_on_built_payloads(spark):
     """Explicit markers overwrite; file, branch and prompt hints only fill an empty slot."""
     t0 = dt.datetime(2026, 9, 1, 9, 0)
+    # Made-up hook payloads: prompts, branches and an override file invented for the rule.
     rows = [
         (1, "session_start", t0, "s1", None, "feature/AB-1-x", None),
         (2, "prompt", t0 + dt.timedelta(minutes=1), "s1", "look at CD-2", None, None),
@@ -164,6 +166,7 @@ def test_timeline_rule_on_built_payloads(spark):
 
 def test_active_task_per_key(spark):
     t0 = dt.datetime(2026, 9, 1, 9, 0)
+    # Made-up timeline rows for two invented users.
     rows = [
         ("s1", "AB-1", "branch", t0, None, 1, "u1"),
         ("s2", "CD-2", "explicit", t0 + dt.timedelta(hours=1), None, 2, "u1"),

@@ -95,6 +95,7 @@ def test_transcript_events_union_matches_parts(spark):
 def test_latency_carries_across_chunks(spark):
     """Lines far apart in one file still see the previous timestamp; a bad one voids the next latency."""
     configure(spark)
+    # Made-up transcript lines, one with a deliberately broken timestamp and a blank re-landed line.
     rows = [
         ("t1", 0, '{"timestamp": "2026-08-03T10:00:00.000Z"}'),
         ("t1", 9000, '{"type": "summary"}'),
