@@ -228,8 +228,9 @@ def attribute_tasks(facts: DataFrame, timeline: DataFrame | None,
         return facts.withColumn("task_id", branch_task).withColumn(
             "task_origin", F.when(branch_task.isNotNull(), F.lit("branch"))
         )
+    hooked = F.col("hook_session_id").isNotNull() & F.col("collected_at").isNotNull()
     points = (
-        (points_from if points_from is not None else facts).where(F.col("hook_session_id").isNotNull() & F.col("collected_at").isNotNull())
+        (points_from if points_from is not None else facts).where(hooked)
         .select(F.col("hook_session_id").alias("session_id"), F.col("collected_at").alias("at"))
         .distinct()
     )
@@ -238,7 +239,15 @@ def attribute_tasks(facts: DataFrame, timeline: DataFrame | None,
         F.col("at").alias("collected_at"),
         F.col("task_id").alias("_session_task"),
     )
-    joined = facts.join(found, ["hook_session_id", "collected_at"], "left")
+    # Lines no hook collected have NULL keys, which would all hash to one partition; they get a
+    # key of their own instead, which matches no session.
+    spread_key = F.when(hooked, F.col("hook_session_id")).otherwise(
+        F.concat(F.lit("\u0000unhooked:"), F.col("transcript_id"), F.lit(":"), F.col("line_no").cast("string"))
+    )
+    joined = facts.withColumn("_join_session", spread_key).join(
+        found.withColumnRenamed("hook_session_id", "_join_session"),
+        ["_join_session", "collected_at"], "left",
+    ).drop("_join_session")
     return joined.withColumn(
         "task_origin",
         F.when(F.col("_session_task").isNotNull(), F.lit("session")).when(branch_task.isNotNull(), F.lit("branch")),
