@@ -122,7 +122,7 @@ VIOLATION_CHECKS = (
 
 
 def violations(ev: DataFrame) -> Column:
-    """The contract violations of a stored event row, in a fixed order."""
+    """The schema rules a stored event row breaks, in a fixed order."""
     found = F.array(*[F.when(check(), F.lit(name)) for name, check in VIOLATION_CHECKS])
     return F.filter(found, lambda v: v.isNotNull())
 

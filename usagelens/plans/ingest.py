@@ -98,7 +98,7 @@ def append_events_job(spark: SparkSession, tables_dir: str, table: EventTable |
 
 
 def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored events with their contract violations."""
+    """Stored events with the schema rules each one breaks."""
     return EV.validate_events(events(spark, tables_dir))
 
 
