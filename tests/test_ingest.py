@@ -251,3 +251,19 @@ def test_compaction_keeps_rows_and_empties_appended(spark, tmp_path):
     assert_same_rows(after, before)
     assert table.appended().count() == 0
     assert table.append(PI.stop_payload_events(spark, sf), PI.INGEST_NOW, batch_id="s2").count() == 0
+
+
+def test_append_events_function_uses_input_order(spark, tmp_path):
+    from usagelens.sources.event_table import append_events
+
+    # Made-up partial events: the second copy of k1 arrives later and is dropped; defaults fill the rest.
+    rows = [("cursor", "s", "self", "stop", "k1", 1), ("cursor", "s", "self", "stop", "k1", 2),
+            ("cursor", "s", "self", "stop", None, 3), ("cursor", None, "self", "stop", "k2", 4)]
+    batch = spark.createDataFrame(rows, "source string, session_id string, user string, event string, "
+                                        "ext_id string, tokens_in bigint").coalesce(1)
+    path = str(tmp_path / "events")
+    got = sorted(((r["ext_id"], r["tokens_in"], r["meta"]) for r in
+                  append_events(batch, path, "2026-11-02T12:00:00Z", batch_id="b1").collect()), key=str)
+    assert got == sorted([("k1", 1, "{}"), (None, 3, "{}")], key=str)
+    again = append_events(batch, path, "2026-11-02T12:00:00Z", batch_id="b2")
+    assert [r["ext_id"] for r in again.collect()] == [None]

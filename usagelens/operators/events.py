@@ -94,8 +94,11 @@ def events_to_write(batch: DataFrame, existing: DataFrame, now: dt.datetime | st
     """The rows an append stores: defaults applied, rows lacking a required field dropped,
     the first arrival per key kept, and keys already stored removed.
 
-    `batch` must carry the arrival order column `order`; the result keeps it.
+    `batch` carries the arrival order column `order`; without it the order
+    in which the rows are read is their arrival order.  The result keeps it.
     """
+    if order not in batch.columns:
+        batch = batch.withColumn(order, F.monotonically_increasing_id())
     completed = with_event_defaults(batch, now).where(has_required(batch))
     return new_events(first_arrivals(completed, order), existing)
 

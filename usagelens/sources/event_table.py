@@ -138,4 +138,16 @@ class EventTable:
         return self.read()
 
 
-__all__ = ["EVENT_COLUMNS", "EventTable"]
+def append_events(batch: DataFrame, path: str, now: dt.datetime | str, base: str | None = None,
+                  batch_id: str | None = None) -> DataFrame:
+    """Store the new events of `batch` in the event table at `path`; return the rows written.
+
+    Rows lacking a required field are dropped, the first arrival of each
+    (source, ext_id) is kept, keys already stored are dropped, and keyless
+    rows always pass.  Offering the same `batch_id` again replaces that
+    batch's rows.
+    """
+    return EventTable(batch.sparkSession, path, base).append(batch, now, batch_id)
+
+
+__all__ = ["EVENT_COLUMNS", "EventTable", "append_events"]
