@@ -38,6 +38,7 @@ CASES = [
     (P.read_events_job, P.ALL_EVENTS_SQL, False),
     (P.token_usage_by_project_job, P.PROJECT_TOKENS_SQL, False),
     (P.query_usage_by_event_job, P.EVENTS_PER_KIND_SQL, True),
+    (P.cost_by_model_per_day_job, P.DAILY_MODEL_COST_SQL, True),
 ]
 
 

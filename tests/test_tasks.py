@@ -68,6 +68,14 @@ def test_task_timeline(spark, case):
     assert_same_rows(spark_rows(PK.task_timeline_job(spark, folder(scale))), timeline)
 
 
+def test_session_task_history(spark, case):
+    scale, _, timeline = case
+    expected = [(s, t, o, vf, vt, None if vt is None else (B.millis(vt.replace(tzinfo=dt.timezone.utc))
+                 - B.millis(vf.replace(tzinfo=dt.timezone.utc))) // 1000, seq)
+                for s, t, o, vf, vt, seq in timeline]
+    assert_same_rows(spark_rows(PK.session_task_history_job(spark, folder(scale))), expected)
+
+
 def test_current_and_active_task(spark, case):
     scale, _, timeline = case
     current = [(s, t, o, vf) for s, t, o, vf, vt, seq in timeline if vt is None]

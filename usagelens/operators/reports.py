@@ -432,3 +432,13 @@ def task_stats(ev: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
         error_pct.alias("error_pct"),
         F.coalesce(F.col("messages") > 0, F.lit(False)).alias("has_data"),
     )
+
+
+def cost_by_model_day(ev: DataFrame, period: str = "all", as_of=None) -> DataFrame:
+    """Token and cost totals of message events per (UTC day, model), ordered by day then model."""
+    ev = _period(ev, period, as_of).where(F.col("event") == "message")
+    return (
+        ev.groupBy(day_bucket("ts").alias("day"), F.col("model"))
+        .agg(*_token_sums())
+        .orderBy(F.asc("day"), F.asc_nulls_first("model"))
+    )

@@ -148,6 +148,19 @@ def task_timeline(payloads: DataFrame) -> DataFrame:
     )
 
 
+def task_history(timeline: DataFrame) -> DataFrame:
+    """Each applied task change with how long it stayed in force.
+
+    `duration_s` is whole seconds from `valid_from` to `valid_to` (millisecond
+    difference div 1000), NULL for a session's present task.
+    """
+    duration = F.when(
+        F.col("valid_to").isNotNull(),
+        F.floor((F.unix_millis("valid_to") - F.unix_millis("valid_from")) / 1000).cast("long"),
+    )
+    return timeline.select("session_id", "task_id", "origin", "valid_from", "valid_to", duration.alias("duration_s"), "seq")
+
+
 def current_task(timeline: DataFrame) -> DataFrame:
     """Each session's present task: its open-ended timeline row."""
     return timeline.where(F.col("valid_to").isNull()).select(

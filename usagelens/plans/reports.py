@@ -444,3 +444,17 @@ def query_usage_by_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 EVENTS_PER_KIND_SQL = """
 SELECT event AS bucket, count(*) AS count FROM usage_events GROUP BY 1 ORDER BY 1
 """
+
+
+def cost_by_model_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message tokens and cost per UTC day and model, for spend tracking."""
+    return R.cost_by_model_day(events(spark, tables_dir))
+
+
+DAILY_MODEL_COST_SQL = f"""
+SELECT {_DAY} AS day, model, CAST(sum(tokens_in) AS BIGINT) AS tokens_in, CAST(sum(tokens_out) AS BIGINT) AS tokens_out,
+       CAST(sum(cache_read) AS BIGINT) AS cache_read, CAST(sum(cache_write) AS BIGINT) AS cache_write,
+       CAST(sum({_TOTAL}) AS BIGINT) AS total,
+       CAST(round(sum(coalesce(cost_usd, 0)), 4) AS DECIMAL(28,4)) AS cost_usd, count(*) AS messages
+FROM usage_events WHERE event = 'message' GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""
