@@ -39,6 +39,8 @@ CASES = [
     (P.token_usage_by_project_job, P.PROJECT_TOKENS_SQL, False),
     (P.query_usage_by_event_job, P.EVENTS_PER_KIND_SQL, True),
     (P.cost_by_model_per_day_job, P.DAILY_MODEL_COST_SQL, True),
+    (P.tool_errors_by_day_job, P.DAILY_TOOL_ERRORS_SQL, True),
+    (P.sessions_by_day_job, P.DAILY_SESSIONS_SQL, True),
 ]
 
 

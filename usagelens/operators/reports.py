@@ -442,3 +442,34 @@ def cost_by_model_day(ev: DataFrame, period: str = "all", as_of=None) -> DataFra
         .agg(*_token_sums())
         .orderBy(F.asc("day"), F.asc_nulls_first("model"))
     )
+
+
+def tool_errors_by_day(ev: DataFrame, period: str = "all", as_of=None) -> DataFrame:
+    """Per UTC day with tool uses or errors: uses (NULL tools included), errors and the error rate.
+
+    The rate is rounded as in `tool_stats_summary`, 0 on a day without uses.
+    """
+    rows = _period(ev, period, as_of).where(F.col("event").isin("tool_use", "error"))
+    agg = rows.groupBy(day_bucket("ts").alias("day")).agg(
+        F.count_if(F.col("event") == "tool_use").alias("tool_uses"),
+        F.count_if(F.col("event") == "error").alias("errors"),
+    )
+    rate = F.when(
+        F.col("tool_uses") > 0, round_half_up_double(ratio(F.col("errors"), F.col("tool_uses")), 4)
+    ).otherwise(F.lit(0.0))
+    return agg.select("day", "tool_uses", "errors", rate.alias("error_rate")).orderBy("day")
+
+
+def sessions_by_day(ev: DataFrame, period: str = "all", as_of=None) -> DataFrame:
+    """Per UTC day: distinct sessions with any event, distinct sessions with a message, and messages."""
+    rows = _period(ev, period, as_of)
+    is_message = F.col("event") == "message"
+    return (
+        rows.groupBy(day_bucket("ts").alias("day"))
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            F.count_distinct(F.when(is_message, F.col("session_id"))).alias("message_sessions"),
+            F.count_if(is_message).alias("messages"),
+        )
+        .orderBy("day")
+    )

@@ -458,3 +458,31 @@ SELECT {_DAY} AS day, model, CAST(sum(tokens_in) AS BIGINT) AS tokens_in, CAST(s
        CAST(round(sum(coalesce(cost_usd, 0)), 4) AS DECIMAL(28,4)) AS cost_usd, count(*) AS messages
 FROM usage_events WHERE event = 'message' GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
 """
+
+
+def tool_errors_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tool uses, tool errors and the error rate per UTC day."""
+    return R.tool_errors_by_day(events(spark, tables_dir))
+
+
+DAILY_TOOL_ERRORS_SQL = f"""
+SELECT day, tool_uses, errors,
+       CASE WHEN tool_uses > 0 THEN {_round_double('errors / tool_uses', 4)} ELSE 0.0 END AS error_rate
+FROM (SELECT {_DAY} AS day, count(*) FILTER (WHERE event = 'tool_use') AS tool_uses,
+             count(*) FILTER (WHERE event = 'error') AS errors
+      FROM usage_events WHERE event IN ('tool_use', 'error') GROUP BY 1)
+ORDER BY day
+"""
+
+
+def sessions_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active sessions, sessions with a message, and messages per UTC day."""
+    return R.sessions_by_day(events(spark, tables_dir))
+
+
+DAILY_SESSIONS_SQL = f"""
+SELECT {_DAY} AS day, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE event = 'message') AS message_sessions,
+       count(*) FILTER (WHERE event = 'message') AS messages
+FROM usage_events GROUP BY 1 ORDER BY 1
+"""
