@@ -6,7 +6,7 @@ JOB is a job name without its `_job` suffix, for example `by_task`,
 `token_usage_by_model`, `backfill_transcripts` or `stream_append_events`;
 `python -m usagelens --list` prints them all.  With `--out` the result is
 written there as Parquet (the folder must not exist yet); otherwise the first
-N rows are shown.
+N rows are shown.  Spark's web UI stays off unless `--ui` is given.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -44,7 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR; see --list")
-    spark = SparkSession.builder.appName(f"usagelens {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"usagelens {args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.tables_dir)
     if args.out:
         result.write.parquet(args.out)
