@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 
@@ -21,7 +22,7 @@ def read_transcript_files(spark: SparkSession, root: str) -> DataFrame:
             .option("pathGlobFilter", "*.jsonl")
             .text(root)
         )
-    except Exception as exc:  # the folder does not exist
+    except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], "transcript_id string, line_no bigint, line string")
         raise
