@@ -116,11 +116,13 @@ _FINGERPRINT_SQL = """'cursor:' || substr(sha1(concat_ws('|', coalesce("timestam
     coalesce(model, ''), coalesce(user_email, ''),
     coalesce(regexp_replace(regexp_replace(CAST(charged_cents AS VARCHAR), '0+$', ''), '\\.$', ''), ''))), 1, 24)"""
 
-_EPOCH_MS_SQL = """(CASE WHEN regexp_full_match("timestamp", '-?[0-9]{1,18}') THEN TRY_CAST("timestamp" AS BIGINT) END)"""
+# The billing window in epoch milliseconds: 1790985600000 is 2026-10-03T00:00:00Z and 1793577600000 is
+# 2026-11-02T00:00:00Z, the backfill range above.
+EPOCH_MS_SQL = """(CASE WHEN regexp_full_match("timestamp", '-?[0-9]{1,18}') THEN TRY_CAST("timestamp" AS BIGINT) END)"""
 
-_MESSAGES_SQL = f"""
+BILLING_MESSAGES_SQL = f"""
 SELECT page_id, position, {_FINGERPRINT_SQL} AS ext_id,
-       make_timestamp_ms({_EPOCH_MS_SQL}) AS ts,
+       make_timestamp_ms({EPOCH_MS_SQL}) AS ts,
        coalesce(conversation_id, 'unknown') AS session_id, model,
        coalesce(input_tokens, 0) AS tokens_in, coalesce(output_tokens, 0) AS tokens_out,
        coalesce(cache_read_tokens, 0) AS cache_read, coalesce(cache_write_tokens, 0) AS cache_write,
@@ -138,17 +140,17 @@ SELECT page_id, position, {_FINGERPRINT_SQL} AS ext_id FROM ({_USAGE_ROWS_SQL})
 """
 
 USAGE_MESSAGE_FIELDS_SQL = f"""
-SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({_MESSAGES_SQL})
+SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({BILLING_MESSAGES_SQL})
 """
 
 USAGE_ROWS_IN_WINDOW_SQL = f"""
-SELECT page_id, position, {_EPOCH_MS_SQL} AS timestamp_ms, user_email FROM ({_USAGE_ROWS_SQL})
-WHERE {_EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
+SELECT page_id, position, {EPOCH_MS_SQL} AS timestamp_ms, user_email FROM ({_USAGE_ROWS_SQL})
+WHERE {EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
   AND (owner_email IS NULL OR user_email IS NULL OR user_email = '' OR user_email = owner_email)
 """
 
 FIRST_BILLING_ARRIVALS_SQL = f"""
-SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({_MESSAGES_SQL})
+SELECT {", ".join(_MESSAGE_COLUMNS)} FROM ({BILLING_MESSAGES_SQL})
 QUALIFY row_number() OVER (PARTITION BY ext_id ORDER BY pulled_at, page_id, position) = 1
 """
 

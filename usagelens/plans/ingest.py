@@ -17,8 +17,8 @@ from usagelens.operators import editor as ED
 from usagelens.operators import events as EV
 from usagelens.operators import transcripts as TR
 from usagelens.plans.editor import (
-    _EPOCH_MS_SQL,
-    _MESSAGES_SQL,
+    EPOCH_MS_SQL,
+    BILLING_MESSAGES_SQL,
     BACKFILL_END,
     DAILY_EVENT_FIELDS_SQL,
     backfill_range,
@@ -254,8 +254,8 @@ SELECT reason, count(*) AS "rows" FROM (SELECT unnest({_VIOLATIONS}) AS reason F
 
 def _billing_window_sql() -> str:
     return f"""
-WITH m AS (SELECT * FROM ({_MESSAGES_SQL.replace('pulled_at', 'pulled_at, "timestamp"', 1)})),
-     firsts AS (SELECT * FROM m WHERE {_EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
+WITH m AS (SELECT * FROM ({BILLING_MESSAGES_SQL.replace('pulled_at', 'pulled_at, "timestamp"', 1)})),
+     firsts AS (SELECT * FROM m WHERE {EPOCH_MS_SQL} BETWEEN 1790985600000 AND 1793577600000
                 QUALIFY row_number() OVER (PARTITION BY ext_id ORDER BY pulled_at, page_id, position) = 1)
 SELECT ts, 'cursor' AS source, session_id, 'self' AS "user", 'message' AS event, CAST(NULL AS VARCHAR) AS tool,
        CAST(NULL AS VARCHAR) AS project, CAST(NULL AS VARCHAR) AS task_id, model, tokens_in, tokens_out,
