@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.licences import scan_licences
+from usagelens.llm.lines import drop_repeated_lines
 from usagelens.llm.mixing import mix_sources
 from usagelens.llm.packing import pack_documents
 from usagelens.llm.quality import judge_quality
 from usagelens.llm.simhash import near_duplicates
+from usagelens.llm.substrings import remove_repeats
+from usagelens.llm.vectors import near_vectors
 from usagelens.llm.warc import read_records, write_archives
+from usagelens.llm.wrappers import extract_articles
 from usagelens.session import run_dir
 from usagelens.sources.tables import table_path
 
@@ -77,3 +81,26 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that no earlier passage of 20 words covers, as a checksum."""
+    left = remove_repeats(spark, _table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line is like."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    articles = extract_articles(spark, _table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicate links and group, and whether it stands for its group."""
+    groups = near_vectors(spark, _table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
