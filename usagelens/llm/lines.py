@@ -1,14 +1,15 @@
 """Remove lines that repeat an earlier line of the corpus, up to one changed word.
 
 Two lines are alike when one becomes the other by replacing, adding or leaving out
-at most one word.  Every such pair shares a variant: the lines with one word left
-out at the same place, or one line whole and the other with a word left out.  So all
+at most one word.  Every such pair shares a variant: both lines with one word left
+out at the same place, or one with a word left out where the other has none.  So all
 variants are written down as hashed keys, and where keys meet only the earliest
 position counts.  No pair of lines is ever formed, and a line that fills a third of
 the corpus costs as much as any other.
 
-Few lines have a partner at all.  One changed word leaves the first or the last half
-of a line as it was, so only lines that share a half with another write variants.
+Equal lines are put together first, and few lines have another partner.  One changed
+word leaves the first or the last half of a line as it was, so only lines that share
+a half with a different line write variants.
 """
 
 from __future__ import annotations
@@ -17,82 +18,105 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.words import words
-
-
-def _key(*parts: Column) -> Column:
-    """A 128-bit key of `parts`."""
-    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+from usagelens.session import stage
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _half_keys(line: Column) -> Column:
-    """Keys of the first and last half of a line's words, also as a line of one word less has them."""
-    n = F.size(line)
-    keys = []
-    for half in (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")):
-        keys += [
-            F.xxhash64(F.lit("first"), half, F.slice(line, F.lit(1), half)),
-            F.xxhash64(F.lit("last"), half, F.slice(line, n - half + 1, half)),
-        ]
-    return F.array_distinct(F.array(*keys))
+def _first(line: Column, n: Column) -> Column:
+    return F.xxhash64(n, F.slice(line, F.lit(1), n))
+
+
+def _last(line: Column, n: Column) -> Column:
+    return F.xxhash64(-n, F.slice(line, F.size(line) - n + 1, n))
+
+
+def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
+    """Position `at`, `whole` key and keys of the `halves` of every line of at least `min_words` words.
+
+    The halves are also taken as a line of one word less has them.
+    """
+    line, half = F.col("line"), F.floor(F.size("line") / 2).cast("int")
+    less = F.floor((F.size("line") - 1) / 2).cast("int")
+    return (
+        docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
+        .select(F.struct("doc_id", "place").alias("at"), words(line).alias("line"))
+        .where(F.size("line") >= min_words)
+        .select(
+            "at",
+            F.struct(_first(line, half).alias("a"), _last(line, F.size(line) - half).alias("b")).alias("whole"),
+            F.array_distinct(F.array(_first(line, half), _last(line, half), _first(line, less), _last(line, less))).alias("halves"),
+        )
+    )
 
 
-def _without(line: Column, place: Column) -> Column:
-    """The words `line` without the one at `place`, from 1."""
-    return F.concat(F.slice(line, F.lit(1), place - 1), F.slice(line, place + 1, F.size(line)))
+def _running_keys(line: Column) -> Column:
+    """Keys of the first 0, 1, 2, ... words of `line`."""
+    start = F.array(F.lit(0).cast("long"))
+    return F.aggregate(line, start, lambda keys, word: F.array_append(keys, F.xxhash64(F.element_at(keys, -1), word)))
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """The variants of `lines` (`at`, `line`): what stands before and after a `place` at which a word, or none, is left out."""
+    before, after, n = F.col("before"), F.col("after"), F.size("line")
+    variant = lambda k, cut: F.struct(
+        k.alias("place"), F.get(before, k).alias("before"), F.get(after, n - k - cut).alias("after"), F.lit(cut == 1).alias("cut")
+    )
+    return (
+        lines.withColumn("before", _running_keys(F.col("line")))
+        .withColumn("after", _running_keys(F.reverse("line")))
+        .select(
+            "at",
+            F.explode(
+                F.concat(
+                    F.transform(F.sequence(F.lit(0), n - 1), lambda k: variant(k, 1)),
+                    F.transform(F.sequence(F.lit(0), n), lambda k: variant(k, 0)),
+                )
+            ).alias("variant"),
+        )
+        .select("at", "variant.*")
+    )
 
 
 def find_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """`doc_id` and `places` (ascending line numbers from 0) of all lines to remove, given `doc_id` and `text`."""
-    split = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
-    halves = (
-        split.select("doc_id", "place", words(F.col("line")).alias("line"))
-        .where(F.size("line") >= min_words)
-        .select("doc_id", "place", F.explode(_half_keys(F.col("line"))).alias("half"))
+    keyed = stage(docs.sparkSession, _line_keys(docs, min_words), "line_keys")
+    distinct = keyed.groupBy("whole").agg(
+        F.min("at").alias("first"), F.any_value("halves").alias("halves"), F.count(F.lit(1)).alias("n")
+    )
+    copies = (
+        keyed.select("at", "whole")
+        .join(distinct.where("n > 1").select("whole", "first"), "whole")
+        .where(F.col("at") > F.col("first"))
+        .select("at")
     )
+    halves = distinct.select(F.col("first").alias("at"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    partnered = halves.join(shared, "half").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    partnered = halves.join(shared, "half").groupBy("at.doc_id").agg(F.collect_set("at.place").alias("places"))
     suspects = (
         docs.join(partnered, "doc_id")
-        .select("doc_id", F.explode("places").alias("place"), _lines(F.col("text")).alias("lines"))
-        .select("doc_id", "place", words(F.get("lines", F.col("place"))).alias("line"))
-    )
-    # Place 0 is the whole line, place k the line without its k-th word.
-    variants = suspects.select(
-        F.struct("doc_id", "place").alias("at"),
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("line")),
-                lambda k: F.struct(
-                    k.alias("left_out"), _key(F.when(k == 0, F.col("line")).otherwise(_without(F.col("line"), k))).alias("key")
-                ),
-            )
-        ).alias("variant"),
-    ).select("at", "variant.left_out", "variant.key")
-    earliest = variants.groupBy("key", "left_out").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    # A whole line meets lines with any word left out, and the other way round.
-    whole = F.col("left_out") == 0
-    across = (
-        earliest.groupBy("key")
-        .agg(
-            F.min(F.when(whole, F.col("first"))).alias("first_whole"),
-            F.min(F.when(~whole, F.col("first"))).alias("first_cut"),
-            F.sum("n").alias("n"),
+        .select("doc_id", "places", _lines(F.col("text")).alias("lines"))
+        .select(
+            "doc_id",
+            F.explode(F.transform("places", lambda k: F.struct(k.alias("place"), F.get("lines", k).alias("line")))).alias("found"),
         )
+        .select(F.struct("doc_id", "found.place").alias("at"), words(F.col("found.line")).alias("line"))
+    )
+    variants = stage(docs.sparkSession, _variants(suspects), "line_variants")
+    # Lines with a word left out are alike each other and any whole line; two whole lines never meet here.
+    earliest = (
+        variants.groupBy("place", "before", "after")
+        .agg(F.min("at").alias("first"), F.min(F.when(F.col("cut"), F.col("at"))).alias("first_cut"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
     )
-    same_place = earliest.where("n > 1").select("key", "left_out", "first")
-    later = (
-        variants.join(same_place, ["key", "left_out"]).where(F.col("at") > F.col("first")).select("at")
-    ).unionByName(
-        variants.join(across, "key")
-        .where(F.col("at") > F.when(whole, F.col("first_cut")).otherwise(F.col("first_whole")))
+    changed = (
+        variants.join(earliest, ["place", "before", "after"])
+        .where(F.col("at") > F.when(F.col("cut"), F.col("first")).otherwise(F.col("first_cut")))
         .select("at")
     )
-    return later.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
+    return copies.unionByName(changed).groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
 
 
 def drop_repeated_lines(
