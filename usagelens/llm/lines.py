@@ -38,6 +38,7 @@ def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
 
     The halves are also taken as a line of one word less has them.
     """
+    front, back = (lambda key, side=side: F.struct(F.lit(side).alias("front"), key.alias("key")) for side in (True, False))
     line, half = F.col("line"), F.floor(F.size("line") / 2).cast("int")
     less = F.floor((F.size("line") - 1) / 2).cast("int")
     return (
@@ -47,7 +48,9 @@ def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
         .select(
             "at",
             F.struct(_first(line, half).alias("a"), _last(line, F.size(line) - half).alias("b")).alias("whole"),
-            F.array_distinct(F.array(_first(line, half), _last(line, half), _first(line, less), _last(line, less))).alias("halves"),
+            F.array_distinct(
+                F.array(front(_first(line, half)), back(_last(line, half)), front(_first(line, less)), back(_last(line, less)))
+            ).alias("halves"),
         )
     )
 
@@ -59,11 +62,16 @@ def _running_keys(line: Column) -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """The variants of `lines` (`at`, `line`): what stands before and after a `place` at which a word, or none, is left out."""
+    """The variants of `lines`: what stands before and after a `place` at which a word, or none, is left out.
+
+    `lines` has `at`, `line` and whether its `front` half is shared; the place then lies behind it, else before the last half.
+    """
     before, after, n = F.col("before"), F.col("after"), F.size("line")
     variant = lambda k, cut: F.struct(
         k.alias("place"), F.get(before, k).alias("before"), F.get(after, n - k - cut).alias("after"), F.lit(cut == 1).alias("cut")
     )
+    less = F.floor((n - 1) / 2).cast("int")
+    places = lambda last: F.sequence(F.when(F.col("front"), less).otherwise(0), F.when(F.col("front"), last).otherwise(last - less))
     return (
         lines.withColumn("before", _running_keys(F.col("line")))
         .withColumn("after", _running_keys(F.reverse("line")))
@@ -71,8 +79,8 @@ def _variants(lines: DataFrame) -> DataFrame:
             "at",
             F.explode(
                 F.concat(
-                    F.transform(F.sequence(F.lit(0), n - 1), lambda k: variant(k, 1)),
-                    F.transform(F.sequence(F.lit(0), n), lambda k: variant(k, 0)),
+                    F.transform(places(n - 1), lambda k: variant(k, 1)),
+                    F.transform(places(n), lambda k: variant(k, 0)),
                 )
             ).alias("variant"),
         )
@@ -94,15 +102,15 @@ def find_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
     )
     halves = distinct.select(F.col("first").alias("at"), F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    partnered = halves.join(shared, "half").groupBy("at.doc_id").agg(F.collect_set("at.place").alias("places"))
+    partnered = halves.join(shared, "half").groupBy("at.doc_id").agg(F.collect_set(F.struct("at.place", "half.front")).alias("places"))
     suspects = (
         docs.join(partnered, "doc_id")
         .select("doc_id", "places", _lines(F.col("text")).alias("lines"))
         .select(
             "doc_id",
-            F.explode(F.transform("places", lambda k: F.struct(k.alias("place"), F.get("lines", k).alias("line")))).alias("found"),
+            F.explode(F.transform("places", lambda k: F.struct(k["place"], k["front"], F.get("lines", k["place"]).alias("line")))).alias("found"),
         )
-        .select(F.struct("doc_id", "found.place").alias("at"), words(F.col("found.line")).alias("line"))
+        .select(F.struct("doc_id", "found.place").alias("at"), words(F.col("found.line")).alias("line"), "found.front")
     )
     variants = stage(docs.sparkSession, _variants(suspects), "line_variants")
     # Lines with a word left out are alike each other and any whole line; two whole lines never meet here.
