@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.tasks import extract_task_id
-from usagelens.functions.time import epoch_millis_to_ts, iso_instant
+from usagelens.functions.time import epoch_millis, epoch_millis_to_ts, iso_instant
 from usagelens.operators.filters import as_instant
 from usagelens.schema import COST_TYPE, DAILY_COUNTER_FIELDS
 
@@ -104,8 +104,7 @@ def filter_usage_rows(rows: DataFrame, start: dt.datetime | str | Column | None
     e-mail or a column; a NULL owner means no owner filter for that row.
     Adds `timestamp_ms`.  Rows with an unparsable timestamp are dropped.
     """
-    ms = F.when(F.col("timestamp").rlike(r"^-?[0-9]{1,18}$"), F.col("timestamp").cast("long"))
-    out = rows.withColumn("timestamp_ms", ms).where(F.col("timestamp_ms").isNotNull())
+    out = rows.withColumn("timestamp_ms", epoch_millis("timestamp")).where(F.col("timestamp_ms").isNotNull())
     out = out.where(F.col("timestamp_ms") >= _bound_ms(start)) if start is not None else out
     out = out.where(F.col("timestamp_ms") <= _bound_ms(end)) if end is not None else out
     if owner is not None:

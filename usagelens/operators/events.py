@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.functions.json import parse_json_text
 from usagelens.operators.filters import as_instant
 from usagelens.schema import COUNTERS, EVENT_COLUMNS, EVENT_KINDS, EVENT_SCHEMA, REQUIRED_COLUMNS, SOURCES
 
@@ -119,7 +120,7 @@ VIOLATION_CHECKS = (
     ("cache_write", lambda: F.coalesce(F.col("cache_write") < 0, F.lit(False))),
     ("cost_usd", lambda: F.coalesce(F.col("cost_usd") < 0, F.lit(False))),
     ("meta", lambda: ~F.coalesce(
-        F.startswith(F.schema_of_variant(F.try_parse_json(F.col("meta"))), F.lit("OBJECT")), F.lit(False)
+        F.startswith(F.schema_of_variant(parse_json_text("meta")), F.lit("OBJECT")), F.lit(False)
     )),
 )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from usagelens.functions.json import parse_json_text
 from usagelens.functions.tasks import extract_task_id
 from usagelens.functions.time import iso_instant
 
@@ -39,13 +40,13 @@ def _chunked(fields: DataFrame) -> DataFrame:
 def parse_objects(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Lines whose text parses as a JSON object, as `record`, with the `keep` columns."""
     return lines.where(F.col("line").rlike(_JSON_OBJECT_START)).select(
-        *keep, F.try_parse_json("line").alias("record")
+        *keep, parse_json_text("line").alias("record")
     ).where(F.col("record").isNotNull())
 
 
 def timestamp_text() -> Column:
-    """A parsed line's `timestamp` as text; lines with non-empty text move the latency clock."""
-    return _get("$.timestamp")
+    """A parsed line's `timestamp` if it is text; lines with non-empty text move the latency clock."""
+    return F.when(F.schema_of_variant(_get("$.timestamp", "variant")) == "STRING", _get("$.timestamp"))
 
 
 def line_facts(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from usagelens.plans.transcripts import attributed_events, facts
 from usagelens.schema import EVENT_COLUMNS
 from usagelens.session import configure, run_dir, stage
 from usagelens.sources.event_table import EventTable
-from usagelens.sources.tables import table_path
+from usagelens.sources.tables import read_usage_page_table, table_path
 
 # The writer's clock: fills a missing event time.
 INGEST_NOW = "2026-11-02T12:00:00Z"
@@ -170,7 +170,9 @@ def live_sync_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = usage_rows(spark, tables_dir).where(F.col("owner_email").isNotNull())
     live = ED.filter_usage_rows(rows, F.col("start_ms"), F.col("end_ms"), F.col("owner_email"))
     billing = ED.usage_message_events(ED.usage_messages(live))
-    live_pulls = rows.select("pull_id").distinct()
+    # Taken from the pages, not their rows: a pull whose billing page is empty still brings daily totals.
+    pages = read_usage_page_table(spark, table_path(tables_dir, "usage_pages"))
+    live_pulls = pages.where(F.col("owner_email").isNotNull()).select("pull_id").distinct()
     daily = daily_rows(spark, tables_dir).join(live_pulls, "pull_id", "left_semi")
     productivity = ED.productivity_stored_events(ED.productivity_events(daily))
     feeds = [EV.first_arrivals(f) for f in (stop_payload_events(spark, tables_dir), billing, productivity)]

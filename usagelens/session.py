@@ -56,16 +56,3 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, f"stage/{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """`df`, spread round-robin over the cluster when it has fewer partitions than cores.
-
-    A small landed file is read by one task per row group; spreading it lets
-    CPU-heavy parsing use every core.  Large inputs already have many more
-    scan partitions than cores and are left as they are, unshuffled.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -5,6 +5,7 @@ Layout under the table folder:
     appended/<version>/writer=<w>/batch_id=<id>/part-*.parquet   appended batches
     versions/v=<id>/event_date=<yyyy-MM-dd>/part-*.parquet        whole-table rebuilds
     commits/part-*.parquet                                       one row per finished rebuild
+    folded/<version>/part-*.parquet                              batches that a compaction put into it
 
 An append writes each batch into its own `batch_id` partition with dynamic
 partition overwrite, so a retried batch replaces its earlier output instead
@@ -32,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 
 from usagelens.operators.events import ORDER_COLUMN, as_events, events_to_write
 from usagelens.schema import EVENT_COLUMNS, EVENT_SCHEMA, STORED_EVENT_SCHEMA
+from usagelens.sources.tables import is_missing_path
 
 APPENDED_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields + [T.StructField("writer", T.StringType()), T.StructField("batch_id", T.StringType())]
@@ -50,8 +52,10 @@ class EventTable:
     def _try_read(self, path: str, schema) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
 
     def current_version(self) -> str | None:
         """The newest committed rebuild, or None before the first one."""
@@ -95,11 +99,14 @@ class EventTable:
         """Store the new events of `batch` and return the rows written, read back from storage.
 
         `batch` carries the arrival order column `order`.  Writing the same
-        `batch_id` again replaces that batch's rows, so a retry is harmless.
+        `batch_id` again replaces that batch's rows, so a retry is harmless; once a
+        compaction holds the batch, a retry writes nothing.
         Batch ids must be unique across writers.
         """
         batch_id = batch_id or uuid.uuid4().hex
         version = self.current_version()
+        if not self._folded(version).where(F.col("batch_id") == batch_id).isEmpty():
+            return self._empty()
         existing = self.base_events(version).unionByName(as_events(self.appended(batch_id, version)))
         rows = events_to_write(batch, existing, now, order)
         folder = f"{self._appended_root(version)}/writer={writer}"
@@ -115,17 +122,29 @@ class EventTable:
         written = self._try_read(f"{folder}/batch_id={batch_id}", EVENT_SCHEMA)
         return self._empty() if written is None else as_events(written)
 
+    def _folded(self, version: str | None) -> DataFrame:
+        """Ids of the batches that compactions put into `version`."""
+        found = self._try_read(f"{self.path}/folded/{version}", "batch_id string") if version else None
+        return self.spark.createDataFrame([], "batch_id string") if found is None else found
+
     def compact(self) -> DataFrame:
         """Fold the appended batches into one new version, partitioned by date.
 
         Readers keep seeing the same rows throughout.  Run it while no writer
         appends: batches appended during the rewrite belong to the old version.
         """
-        return self.replace(self.read())
+        before = self.current_version()
+        batches = self.appended(version=before).select("batch_id").distinct().unionByName(self._folded(before))
+        return self.replace(self.read(), batches)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table by `rows`; readers switch only once the new version is complete."""
+    def replace(self, rows: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+        """Replace the whole table by `rows`; readers switch only once the new version is complete.
+
+        `batches` lists the appended batches that `rows` hold.
+        """
         version = uuid.uuid4().hex
+        if batches is not None:
+            batches.write.parquet(f"{self.path}/folded/{version}")
         (
             as_events(rows).withColumn("event_date", F.date_format("ts", "yyyy-MM-dd"))
             .hint("rebalance", "event_date")

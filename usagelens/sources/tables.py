@@ -19,6 +19,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because nothing is stored there yet, and for no other reason."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

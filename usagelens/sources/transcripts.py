@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
+from usagelens.functions.json import parse_json_text
+from usagelens.sources.tables import is_missing_path
+
 
 def read_transcript_files(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every `*.jsonl` file under `root`, numbered in file order.
@@ -23,7 +26,7 @@ def read_transcript_files(spark: SparkSession, root: str) -> DataFrame:
             .text(root)
         )
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if is_missing_path(exc):
             return spark.createDataFrame([], "transcript_id string, line_no bigint, line string")
         raise
     rows = raw.select(
@@ -57,6 +60,6 @@ def read_transcripts(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.dropDuplicates(["transcript_id", "line_no"])
-        .select("transcript_id", "line_no", F.try_parse_json("line").alias("record"))
+        .select("transcript_id", "line_no", parse_json_text("line").alias("record"))
         .where(F.col("record").isNotNull())
     )
