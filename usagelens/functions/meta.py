@@ -16,4 +16,9 @@ def meta_fields(meta: Column | str, fields: dict[str, T.DataType]) -> Column:
     """
     schema = T.StructType([T.StructField(k, t) for k, t in fields.items()])
     col = F.col(meta) if isinstance(meta, str) else meta
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(col, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+
+
+def whole_number(value: Column) -> Column:
+    """A number read as a double, to the nearest whole number; NULL beyond 64 bits."""
+    return F.round(value).try_cast("bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from usagelens.functions.meta import meta_fields
+from usagelens.functions.meta import meta_fields, whole_number
 from usagelens.functions.rounding import ratio, round_half_up_double, round_mean_half_up
 from usagelens.functions.time import day_bucket
 from usagelens.operators.filters import filter_period
@@ -67,7 +67,7 @@ def _period(ev: DataFrame, period: str, as_of) -> DataFrame:
 
 
 def _latency() -> Column:
-    return meta_fields("meta", {"latency_ms": T.LongType()})["latency_ms"]
+    return whole_number(meta_fields("meta", {"latency_ms": T.DoubleType()})["latency_ms"])
 
 
 def query_usage(ev: DataFrame, group_by: str = "day", user: str | None = None,
@@ -172,7 +172,7 @@ def tool_stats_top(ev: DataFrame, limit: int = 15, period: str = "7d", as_of=Non
 
 
 def _web(key: str) -> Column:
-    value = meta_fields("meta", {key: T.LongType()})[key]
+    value = whole_number(meta_fields("meta", {key: T.DoubleType()})[key])
     return F.coalesce(F.sum(F.when(F.col("event") == "message", value)), F.lit(0)).alias(key)
 
 
@@ -240,11 +240,11 @@ def productivity(ev: DataFrame, group_by: str = "day", period: str = "7d", as_of
     """
     _check("group_by", group_by, PRODUCTIVITY_GROUPS)
     keys = {"day": T.StringType(), "email": T.StringType()}
-    keys.update({key: T.LongType() for _, key in PRODUCTIVITY_SUMS})
+    keys.update({key: T.DoubleType() for _, key in PRODUCTIVITY_SUMS})
     m = meta_fields("meta", keys)
     bucket = m["day"] if group_by == "day" else m["email"]
     rows = _period(ev, period, as_of).where(F.col("event") == "productivity").select(
-        bucket.alias("bucket"), *[m[key].alias(name) for name, key in PRODUCTIVITY_SUMS]
+        bucket.alias("bucket"), *[whole_number(m[key]).alias(name) for name, key in PRODUCTIVITY_SUMS]
     )
     sums = rows.groupBy("bucket").agg(*[F.sum(name).alias(name) for name, _ in PRODUCTIVITY_SUMS])
     return sums.select(
