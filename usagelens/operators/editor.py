@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions.tasks import extract_task_id
+from usagelens.functions.tasks import DEFAULT_TASK_PATTERN, extract_task_id
 from usagelens.functions.time import epoch_millis, epoch_millis_to_ts, iso_instant
 from usagelens.operators.filters import as_instant
+from usagelens.operators.users import SELF, known_user
 from usagelens.schema import COST_TYPE, DAILY_COUNTER_FIELDS
 
 # Daily counters: feed field, column name, and key in the stored event's meta.
@@ -51,6 +52,10 @@ def _undefined(c: Column) -> Column:
     return F.coalesce(c, F.lit("undefined"))
 
 
+def _user(email: str, real_users: bool) -> Column:
+    return (known_user(email) if real_users else F.lit(SELF)).alias("user")
+
+
 # --- billing usage -----------------------------------------------------------
 
 
@@ -140,8 +145,11 @@ def usage_messages(rows: DataFrame) -> DataFrame:
     )
 
 
-def usage_message_events(messages: DataFrame) -> DataFrame:
-    """Billing messages in the stored event shape, with their arrival order in `_order`."""
+def usage_message_events(messages: DataFrame, real_users: bool = False) -> DataFrame:
+    """Billing messages in the stored event shape, with their arrival order in `_order`.
+
+    `real_users` names the billed person instead of 'self'.
+    """
     meta = F.to_json(
         F.struct(
             F.col("cursor_email").alias("cursorEmail"),
@@ -151,7 +159,7 @@ def usage_message_events(messages: DataFrame) -> DataFrame:
         _KEEP_NULLS,
     )
     return messages.select(
-        "ts", F.lit("cursor").alias("source"), "session_id", F.lit("self").alias("user"),
+        "ts", F.lit("cursor").alias("source"), "session_id", _user("cursor_email", real_users),
         F.lit("message").alias("event"), F.lit(None).cast("string").alias("tool"),
         F.lit(None).cast("string").alias("project"), F.lit(None).cast("string").alias("task_id"), "model",
         "tokens_in", "tokens_out", "cache_read", "cache_write", "cost_usd", "ext_id", meta.alias("meta"),
@@ -198,8 +206,11 @@ def productivity_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def productivity_stored_events(prod: DataFrame) -> DataFrame:
-    """Productivity rows in the stored event shape, with their arrival order in `_order`."""
+def productivity_stored_events(prod: DataFrame, real_users: bool = False) -> DataFrame:
+    """Productivity rows in the stored event shape, with their arrival order in `_order`.
+
+    `real_users` names the measured person instead of 'self'.
+    """
     meta = F.to_json(
         F.struct(
             F.col("email").alias("email"), F.col("day").alias("day"),
@@ -209,7 +220,7 @@ def productivity_stored_events(prod: DataFrame) -> DataFrame:
     )
     zero = F.lit(0).cast("long")
     return prod.select(
-        "ts", F.lit("cursor").alias("source"), "session_id", F.lit("self").alias("user"),
+        "ts", F.lit("cursor").alias("source"), "session_id", _user("email", real_users),
         F.lit("productivity").alias("event"), F.lit(None).cast("string").alias("tool"),
         F.lit(None).cast("string").alias("project"), F.lit(None).cast("string").alias("task_id"), "model",
         zero.alias("tokens_in"), zero.alias("tokens_out"), zero.alias("cache_read"), zero.alias("cache_write"),
@@ -221,7 +232,7 @@ def productivity_stored_events(prod: DataFrame) -> DataFrame:
 # --- end-of-turn payloads ----------------------------------------------------
 
 
-def stop_events(payloads: DataFrame) -> DataFrame:
+def stop_events(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Per distinct stop payload: a zero-token stop event's fields."""
     root = F.get(F.col("workspace_roots"), 0)
     has_root = root.isNotNull()
@@ -238,20 +249,23 @@ def stop_events(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("conversation_id"), F.lit("unknown")).alias("session_id"),
         ext_id.alias("ext_id"),
         F.when(has_root, F.substring_index(root, "/", -1)).alias("project"),
-        F.when(has_root, extract_task_id(F.col("branch"))).alias("task_id"),
+        F.when(has_root, extract_task_id(F.col("branch"), pattern)).alias("task_id"),
         "model", "status", "generation_id",
-        "received_at",
+        "received_at", "user_email",
     )
 
 
-def stop_stored_events(stops: DataFrame) -> DataFrame:
-    """Stop rows in the stored event shape, with their arrival order in `_order`."""
+def stop_stored_events(stops: DataFrame, real_users: bool = False) -> DataFrame:
+    """Stop rows in the stored event shape, with their arrival order in `_order`.
+
+    `real_users` names the person at the editor instead of 'self'.
+    """
     meta = F.to_json(
         F.struct(F.col("status").alias("status"), F.col("generation_id").alias("generationId")), _KEEP_NULLS
     )
     zero = F.lit(0).cast("long")
     return stops.select(
-        "ts", F.lit("cursor").alias("source"), "session_id", F.lit("self").alias("user"),
+        "ts", F.lit("cursor").alias("source"), "session_id", _user("user_email", real_users),
         F.lit("stop").alias("event"), F.lit(None).cast("string").alias("tool"), "project", "task_id", "model",
         zero.alias("tokens_in"), zero.alias("tokens_out"), zero.alias("cache_read"), zero.alias("cache_write"),
         F.lit(None).cast(COST_TYPE).alias("cost_usd"), "ext_id", meta.alias("meta"),

@@ -104,6 +104,23 @@ def events_to_write(batch: DataFrame, existing: DataFrame, now: dt.datetime | st
     return new_events(first_arrivals(completed, order), existing)
 
 
+def transcript_report(batch: DataFrame, written: DataFrame) -> DataFrame:
+    """Events sent and inserted per transcript: `batch` as offered, with its arrival order, `written` as stored.
+
+    A key belongs to the transcript it arrived from first.  Rows without a key are always stored.
+    """
+    rows = batch.select("source", "ext_id", "event", ORDER_COLUMN)
+    keyed = first_arrivals(rows.where(F.col("ext_id").isNotNull()))
+    stored = keyed.join(stored_keys(written), ["source", "ext_id"], "left_semi").select(ORDER_COLUMN)
+    counted = (
+        rows.select(ORDER_COLUMN, F.lit(1).alias("sent"), F.col("ext_id").isNull().cast("int").alias("inserted"))
+        .unionByName(stored.select(ORDER_COLUMN, F.lit(0).alias("sent"), F.lit(1).alias("inserted")))
+    )
+    return counted.groupBy(F.col(f"{ORDER_COLUMN}.transcript_id").alias("transcript_id")).agg(
+        F.sum("sent").alias("sent"), F.sum("inserted").alias("inserted")
+    )
+
+
 def as_events(df: DataFrame) -> DataFrame:
     """Only the event columns, in table order."""
     return df.select(*EVENT_COLUMNS)

@@ -11,6 +11,9 @@ NULLs first.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from usagelens.functions.rounding import ratio, round_half_up_double, round_mean
 from usagelens.functions.time import day_bucket
 from usagelens.operators.filters import filter_period
 from usagelens.operators.percentiles import rank_percentiles
+from usagelens.schema import COUNTERS
 
 USAGE_GROUPS = ("day", "user", "project", "task_id", "tool", "source", "event")
 TOKEN_GROUPS = ("day", "model", "source", "user", "project", "task_id")
@@ -66,7 +70,8 @@ def _period(ev: DataFrame, period: str, as_of) -> DataFrame:
     return filter_period(ev, period, as_of)
 
 
-def _latency() -> Column:
+def latency_ms() -> Column:
+    """A message's turn latency from its `meta`; NULL without a number there."""
     return whole_number(meta_fields("meta", {"latency_ms": T.DoubleType()})["latency_ms"])
 
 
@@ -120,7 +125,8 @@ def sessions_summary(ev: DataFrame, limit: int = 50, period: str = "7d", as_of=N
     )
 
 
-def _token_sums() -> list[Column]:
+def token_sums(messages: Column | None = None) -> list[Column]:
+    """Sums of the counters and the cost; `messages` counts them where a row stands for several."""
     return [
         F.sum("tokens_in").alias("tokens_in"),
         F.sum("tokens_out").alias("tokens_out"),
@@ -129,7 +135,7 @@ def _token_sums() -> list[Column]:
         F.sum(total_tokens()).alias("total"),
         F.round(F.sum(F.coalesce(F.col("cost_usd"), F.lit(0).cast("decimal(18,8)"))), 4)
         .cast(COST_OUT).alias("cost_usd"),
-        F.count(F.lit(1)).alias("messages"),
+        (F.count(F.lit(1)) if messages is None else messages).alias("messages"),
     ]
 
 
@@ -145,24 +151,29 @@ def token_usage(ev: DataFrame, group_by: str = "day", source: str | None = None,
     ev = _period(ev, period, as_of).where(F.col("event") == "message")
     if source is not None:
         ev = ev.where(F.col("source") == F.lit(source))
-    return ev.groupBy(_bucket(group_by)).agg(*_token_sums()).orderBy("bucket")
+    return ev.groupBy(_bucket(group_by)).agg(*token_sums()).orderBy("bucket")
 
 
 def latency_stats(ev: DataFrame, group_by: str = "day", period: str = "7d", as_of=None) -> DataFrame:
     """Turn latency of messages per bucket: turns, rounded mean, p50, p95 and max."""
     _check("group_by", group_by, LATENCY_GROUPS)
     samples = _period(ev, period, as_of).where(F.col("event") == "message").select(
-        _bucket(group_by), _latency().alias("latency_ms")
+        _bucket(group_by), latency_ms().alias("latency_ms")
     )
-    stats = rank_percentiles(samples, ["bucket"], "latency_ms", (50, 95), fractional=True)
+    return latency_measures(samples, ["bucket"]).orderBy("bucket")
+
+
+def latency_measures(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """Turns, rounded mean, p50, p95 and max of `latency_ms` per `keys`; groups without a latency have no row."""
+    stats = rank_percentiles(samples, keys, "latency_ms", (50, 95), fractional=True)
     return stats.select(
-        "bucket",
+        *keys,
         F.col("n").alias("turns"),
         round_mean_half_up(F.col("total"), F.col("n")).alias("avg_ms"),
         F.col("p50").alias("p50_ms"),
         F.col("p95").alias("p95_ms"),
         F.col("max").alias("max_ms"),
-    ).orderBy("bucket")
+    )
 
 
 def tool_stats_top(ev: DataFrame, limit: int = 15, period: str = "7d", as_of=None) -> DataFrame:
@@ -239,19 +250,30 @@ def productivity(ev: DataFrame, group_by: str = "day", period: str = "7d", as_of
     from the double quotient; NULL on a zero or NULL denominator.
     """
     _check("group_by", group_by, PRODUCTIVITY_GROUPS)
+    rows = productivity_rows(_period(ev, period, as_of))
+    rows = rows.withColumnRenamed("day" if group_by == "day" else "email", "bucket")
+    return productivity_measures(rows, ["bucket"]).orderBy("bucket")
+
+
+def productivity_rows(ev: DataFrame, *extra: Column) -> DataFrame:
+    """The `day`, `email` and counters of productivity events, and `extra` columns of the events."""
     keys = {"day": T.StringType(), "email": T.StringType()}
     keys.update({key: T.DoubleType() for _, key in PRODUCTIVITY_SUMS})
     m = meta_fields("meta", keys)
-    bucket = m["day"] if group_by == "day" else m["email"]
-    rows = _period(ev, period, as_of).where(F.col("event") == "productivity").select(
-        bucket.alias("bucket"), *[whole_number(m[key]).alias(name) for name, key in PRODUCTIVITY_SUMS]
+    return ev.where(F.col("event") == "productivity").select(
+        *extra, m["day"].alias("day"), m["email"].alias("email"),
+        *[whole_number(m[key]).alias(name) for name, key in PRODUCTIVITY_SUMS],
     )
-    sums = rows.groupBy("bucket").agg(*[F.sum(name).alias(name) for name, _ in PRODUCTIVITY_SUMS])
+
+
+def productivity_measures(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums and accept rates of `productivity_rows` per `keys`."""
+    sums = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name, _ in PRODUCTIVITY_SUMS])
     return sums.select(
-        "bucket", *[name for name, _ in PRODUCTIVITY_SUMS],
+        *keys, *[name for name, _ in PRODUCTIVITY_SUMS],
         round_half_up_double(ratio(F.col("lines_accepted"), F.col("lines_added")), 3).alias("line_accept_rate"),
         round_half_up_double(ratio(F.col("tabs_accepted"), F.col("tabs_shown")), 3).alias("tab_accept_rate"),
-    ).orderBy("bucket")
+    )
 
 
 def _task_effort_aggs() -> list[Column]:
@@ -269,11 +291,58 @@ def _task_effort_aggs() -> list[Column]:
 def by_task(ev: DataFrame, limit: int = 30, period: str = "7d", as_of=None) -> DataFrame:
     """Effort per task over events of every kind, the `limit` costliest tasks."""
     _check_limit(limit, 100)
-    return (
-        _period(ev, period, as_of).where(F.col("task_id").isNotNull())
-        .groupBy("task_id").agg(*_task_effort_aggs())
-        .orderBy(F.desc("tokens"), F.asc("task_id"))
-        .limit(limit)
+    return every_task(_period(ev, period, as_of)).orderBy(F.desc("tokens"), F.asc("task_id")).limit(limit)
+
+
+def every_task(ev: DataFrame) -> DataFrame:
+    """Effort of every task over events of every kind."""
+    return ev.where(F.col("task_id").isNotNull()).groupBy("task_id").agg(*_task_effort_aggs())
+
+
+def task_cost(ev: DataFrame, prices: dict[str, tuple[str, str, str, str]]) -> DataFrame:
+    """Cost of the messages of every task, and the usage that no price covers.
+
+    A billed message costs what was billed.  One from an assistant transcript costs its
+    tokens at the price of its model: `prices` maps a model to dollars per million
+    `tokens_in`, `tokens_out`, `cache_read` and `cache_write`, as decimal text.  Sums are
+    exact and rounded half up to 4 places at the end.  Messages without a task are a
+    group of their own.
+    """
+    per_token = T.DecimalType(16, 12)
+    listed = F.create_map().cast(T.MapType(T.StringType(), T.ArrayType(per_token)))
+    if prices:
+        listed = F.create_map(*[
+            part for model, dollars in prices.items()
+            for part in (F.lit(model), F.array(*[F.lit(Decimal(d) / 1_000_000).cast(per_token) for d in dollars]))
+        ])
+    rates = F.when(F.col("source") == "claude-code", F.try_element_at(listed, F.col("model")))
+    parts = [(F.col(c).cast("decimal(20,0)") * F.get(rates, i)).cast("decimal(32,12)") for i, c in enumerate(COUNTERS)]
+    rows = ev.where(F.col("event") == "message").select(
+        "task_id", total_tokens().alias("tokens"), F.coalesce(F.col("cost_usd"), reduce(add, parts)).alias("cost")
+    )
+    unpriced = F.col("cost").isNull()
+    return rows.groupBy("task_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("tokens").alias("tokens"),
+        F.coalesce(F.round(F.sum("cost"), 4).cast(COST_OUT), F.lit(0).cast(COST_OUT)).alias("cost_usd"),
+        F.count_if(unpriced).alias("unpriced_messages"),
+        F.coalesce(F.sum(F.when(unpriced, F.col("tokens"))), F.lit(0)).alias("unpriced_tokens"),
+    )
+
+
+def team_usage(ev: DataFrame) -> DataFrame:
+    """Sessions, tasks, events, tokens, cost and accepted lines per user, over both assistants."""
+    accepted = whole_number(meta_fields("meta", {"acceptedLinesAdded": T.DoubleType()})["acceptedLinesAdded"])
+    cost = F.coalesce(F.col("cost_usd"), F.lit(0).cast("decimal(18,8)"))
+    return ev.groupBy("user").agg(
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("task_id").alias("tasks"),
+        F.count_if(F.col("event") == "message").alias("messages"),
+        F.count_if(F.col("event") == "tool_use").alias("tool_uses"),
+        F.count_if(F.col("event") == "error").alias("errors"),
+        F.sum(total_tokens()).alias("tokens"),
+        F.round(F.sum(cost), 4).cast(COST_OUT).alias("cost_usd"),
+        F.coalesce(F.sum(F.when(F.col("event") == "productivity", accepted)), F.lit(0)).alias("lines_accepted"),
     )
 
 
@@ -386,7 +455,7 @@ def task_top_tools(ev: DataFrame, tasks: DataFrame | None = None, limit: int = T
 def task_latency(ev: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
     """Each task's message latency: p50, p95 and rounded mean; NULL without samples."""
     rows = _task_rows(ev, tasks)
-    samples = rows.where(F.col("event") == "message").select("task_id", _latency().alias("latency_ms"))
+    samples = rows.where(F.col("event") == "message").select("task_id", latency_ms().alias("latency_ms"))
     stats = rank_percentiles(samples, ["task_id"], "latency_ms", (50, 95), fractional=True)
     known = tasks.select("task_id") if tasks is not None else rows.select("task_id")
     return known.distinct().join(stats, "task_id", "left").select(
@@ -439,7 +508,7 @@ def cost_by_model_day(ev: DataFrame, period: str = "all", as_of=None) -> DataFra
     ev = _period(ev, period, as_of).where(F.col("event") == "message")
     return (
         ev.groupBy(day_bucket("ts").alias("day"), F.col("model"))
-        .agg(*_token_sums())
+        .agg(*token_sums())
         .orderBy(F.asc("day"), F.asc_nulls_first("model"))
     )
 

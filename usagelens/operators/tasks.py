@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from usagelens.functions.tasks import extract_explicit_task, extract_task_id, first_word, trim_unicode
+from usagelens.functions.tasks import DEFAULT_TASK_PATTERN, extract_explicit_task, extract_task_id, first_word, trim_unicode
 
 # Width of the time buckets that bound a window task, in seconds.
 TIMELINE_BUCKET_SECONDS = 86_400
@@ -36,12 +36,12 @@ def read_hook_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def payload_task_keys(payloads: DataFrame) -> DataFrame:
+def payload_task_keys(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Per payload: the single task key named by its branch and by its prompt."""
     return payloads.select(
         "seq",
-        extract_task_id(F.col("branch")).alias("branch_task"),
-        extract_task_id(F.col("prompt")).alias("prompt_task"),
+        extract_task_id(F.col("branch"), pattern).alias("branch_task"),
+        extract_task_id(F.col("prompt"), pattern).alias("prompt_task"),
     )
 
 
@@ -52,11 +52,11 @@ def explicit_tasks(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _start_task() -> tuple[Column, Column]:
+def _start_task(pattern: str) -> tuple[Column, Column]:
     text = trim_unicode(F.col("task_file"))
-    file_key = extract_task_id(text)
+    file_key = extract_task_id(text, pattern)
     has_file = F.col("task_file").isNotNull()
-    branch_key = extract_task_id(F.col("branch"))
+    branch_key = extract_task_id(F.col("branch"), pattern)
     task = (
         F.when(has_file & file_key.isNotNull(), file_key)
         .when(has_file & (F.length(text) > 0), first_word(text))
@@ -69,25 +69,25 @@ def _start_task() -> tuple[Column, Column]:
     return task, origin
 
 
-def session_start_tasks(payloads: DataFrame) -> DataFrame:
+def session_start_tasks(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Per session-start payload: the task it opens with, from the override file, else the branch."""
-    task, origin = _start_task()
+    task, origin = _start_task(pattern)
     return payloads.where(F.col("kind") == "session_start").select(
         "seq", F.coalesce(F.col("session_id"), F.lit("unknown")).alias("session_id"),
         task.alias("task_id"), origin.alias("origin"),
     )
 
 
-def task_candidates(payloads: DataFrame) -> DataFrame:
+def task_candidates(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Every non-null task hint of the start and prompt payloads, one per payload row.
 
     Columns: session_id ('unknown' when missing), seq, received_at, task_id,
     origin ('file', 'branch', 'explicit' or 'prompt').  A payload delivered
     twice gives two equal rows.
     """
-    start_task, start_origin = _start_task()
+    start_task, start_origin = _start_task(pattern)
     explicit = extract_explicit_task(F.col("prompt"))
-    mentioned = extract_task_id(F.col("prompt"))
+    mentioned = extract_task_id(F.col("prompt"), pattern)
     is_start = F.col("kind") == "session_start"
     task = F.when(is_start, start_task).otherwise(F.coalesce(explicit, mentioned))
     origin = F.when(is_start, start_origin).otherwise(
@@ -103,7 +103,7 @@ def task_candidates(payloads: DataFrame) -> DataFrame:
     )
 
 
-def task_timeline(payloads: DataFrame) -> DataFrame:
+def task_timeline(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Each session's applied task changes with their validity range.
 
     `payloads` may hold a payload more than once (same seq, equal rows).
@@ -111,9 +111,10 @@ def task_timeline(payloads: DataFrame) -> DataFrame:
     only their narrow rows are shuffled, not the prompt text.  Applied rows
     are every explicit candidate plus the session's first candidate in
     (received_at, seq) order; `valid_to` is the next applied row's
-    `valid_from`, NULL for the last.
+    `valid_from`, NULL for the last.  `pattern` says what a task key looks like; explicit
+    markers keep their own form.
     """
-    cand = task_candidates(payloads).dropDuplicates(["seq"])
+    cand = task_candidates(payloads, pattern).dropDuplicates(["seq"])
     first = cand.groupBy("session_id").agg(
         F.min(F.struct("received_at", "seq", "task_id", "origin")).alias("f")
     ).select("session_id", "f.received_at", "f.seq", "f.task_id", "f.origin")
@@ -224,7 +225,8 @@ def session_task_at(points: DataFrame, timeline: DataFrame) -> DataFrame:
 
 
 def attribute_tasks(facts: DataFrame, timeline: DataFrame | None,
-                    points_from: DataFrame | None = None) -> DataFrame:
+                    points_from: DataFrame | None = None,
+                    pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Add `task_id` and `task_origin` to transcript line facts.
 
     A line collected by a hook gets the task its collecting session had at
@@ -236,7 +238,7 @@ def attribute_tasks(facts: DataFrame, timeline: DataFrame | None,
     such as the staged fields the facts were built from), so the lookup does
     not recompute the facts.
     """
-    branch_task = extract_task_id(F.col("git_branch"))
+    branch_task = extract_task_id(F.col("git_branch"), pattern)
     if timeline is None or "hook_session_id" not in facts.columns:
         return facts.withColumn("task_id", branch_task).withColumn(
             "task_origin", F.when(branch_task.isNotNull(), F.lit("branch"))

@@ -10,6 +10,9 @@ comes from a per-chunk table that is tiny next to the lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +20,7 @@ from pyspark.sql.window import Window
 from usagelens.functions.json import parse_json_text
 from usagelens.functions.tasks import extract_task_id
 from usagelens.functions.time import iso_instant
+from usagelens.operators.users import SELF
 
 # Line numbers per chunk, as a power of two; bounds the rows one window task sees.
 CHUNK_BITS = 12
@@ -28,6 +32,11 @@ def _get(path: str, typ: str = "string") -> Column:
     return F.try_variant_get(F.col("record"), path, typ)
 
 
+def _text(path: str) -> Column:
+    """The value at `path` if it is text; numbers and other values give NULL."""
+    return F.when(F.schema_of_variant(_get(path, "variant")) == "STRING", _get(path))
+
+
 def _chunked(fields: DataFrame) -> DataFrame:
     """Distinct lines, co-partitioned by (transcript_id, chunk) for the windows below.
 
@@ -46,7 +55,7 @@ def parse_objects(lines: DataFrame, keep: list[str]) -> DataFrame:
 
 def timestamp_text() -> Column:
     """A parsed line's `timestamp` if it is text; lines with non-empty text move the latency clock."""
-    return F.when(F.schema_of_variant(_get("$.timestamp", "variant")) == "STRING", _get("$.timestamp"))
+    return _text("$.timestamp")
 
 
 def line_facts(lines: DataFrame) -> DataFrame:
@@ -99,6 +108,7 @@ def _event_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
         _get("$.sessionId").alias("session_id_raw"),
         _get("$.cwd").alias("cwd"),
         _get("$.gitBranch").alias("git_branch"),
+        _text("$.message.id").alias("message_id"),
         _get("$.message.role").alias("role"),
         _get("$.message.model").alias("model"),
         _get("$.message.stop_reason").alias("stop_reason"),
@@ -233,6 +243,34 @@ def transcript_tool_errors(facts: DataFrame) -> DataFrame:
     )
 
 
+def repeated_usage(fields: DataFrame) -> DataFrame:
+    """Per model: tokens of all message lines against tokens with each message counted once.
+
+    `fields` are `line_fields`.  An assistant message may be written over several lines,
+    each with the usage so far; lines of one model with the same `message_id` are one
+    message, whose counters are the largest among its lines.  Lines without an id are
+    messages of their own.  `excess` is what counting every line adds.
+    """
+    counters = {"tokens_in": "u_in", "tokens_out": "u_out", "cache_read": "u_cache_read", "cache_write": "u_cache_write"}
+    lines = fields.where(_is_message()).select(
+        "transcript_id", "line_no", "model", "message_id",
+        *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counters.items()],
+    ).dropDuplicates(["transcript_id", "line_no"])
+    alone = F.when(F.col("message_id").isNull(), F.struct("transcript_id", "line_no"))
+    total = reduce(add, [F.col(name) for name in counters])
+    once = reduce(add, [F.max(name) for name in counters])
+    messages = lines.groupBy("model", "message_id", alone.alias("alone")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(total).alias("counted"), once.alias("once")
+    )
+    return messages.groupBy("model").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("counted").alias("tokens_counted"),
+        F.sum("once").alias("tokens_once"),
+        (F.sum("counted") - F.sum("once")).alias("excess"),
+    )
+
+
 _MESSAGE_META_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -241,7 +279,8 @@ def transcript_events(facts: DataFrame) -> DataFrame:
 
     When `facts` carries a `task_id` column (see
     `usagelens.operators.tasks.attribute_tasks`) it is each line's task;
-    otherwise the task is the one named by the line's own branch.  Each row
+    otherwise the task is the one named by the line's own branch.  A `user`
+    column likewise is each line's user, by default 'self'.  Each row
     also carries `_order`, the (transcript_id, line_no, block) arrival order
     that decides which copy of a repeated key is stored first; a message's
     block is -1, so it comes before its tool uses.
@@ -254,6 +293,7 @@ def transcript_events(facts: DataFrame) -> DataFrame:
 
     session = F.coalesce(F.col("session_id_raw"), F.lit("unknown"))
     project = _project(F.col("cwd"))
+    user = F.col("user") if "user" in facts.columns else F.lit(SELF)
     uuid_text = F.coalesce(F.col("uuid"), F.lit("undefined"))
     zero = F.lit(0).cast("long")
     null_str = F.lit(None).cast("string")
@@ -265,7 +305,7 @@ def transcript_events(facts: DataFrame) -> DataFrame:
             F.col("ts").alias("ts"),
             F.lit("claude-code").alias("source"),
             session.alias("session_id"),
-            F.lit("self").alias("user"),
+            user.alias("user"),
             F.lit(kind).alias("event"),
             tool.alias("tool"),
             project.alias("project"),

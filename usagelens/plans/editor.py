@@ -97,7 +97,7 @@ def stop_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every end-of-turn payload as a stop event's fields."""
-    return ED.stop_events(stop_payloads(spark, tables_dir)).drop("received_at")
+    return ED.stop_events(stop_payloads(spark, tables_dir)).drop("received_at", "user_email")
 
 
 # DuckDB statements of the same jobs, over the landed tables registered as views.

@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.functions.json import parse_json_text
+from usagelens.functions.tasks import DEFAULT_TASK_PATTERN
 from usagelens.operators import editor as ED
 from usagelens.operators import events as EV
+from usagelens.operators import reports as R
 from usagelens.operators import transcripts as TR
 from usagelens.plans.editor import (
     EPOCH_MS_SQL,
@@ -32,10 +35,14 @@ from usagelens.schema import EVENT_COLUMNS
 from usagelens.session import configure, run_dir, stage
 from usagelens.sources.event_table import EventTable
 from usagelens.sources.tables import read_usage_page_table, table_path
+from usagelens.sources.transcripts import read_transcript_files
 
 # The writer's clock: fills a missing event time.
 INGEST_NOW = "2026-11-02T12:00:00Z"
 
+# Task keys of the organisation's own projects, whatever follows them.
+PROJECT_KEY_PATTERN = r"(?:^|[^A-Za-z0-9])((?:AUTH|CORE|DATA|INFRA|ML2|MOB|OPS|PAY|QA|SRE|UX|WEB)-[0-9]+)"
+
 
 def event_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> EventTable:
     """The event table a job appends to, on top of the landed stored events."""
@@ -63,6 +70,26 @@ def backfill_transcripts_job(spark: SparkSession, tables_dir: str, table: EventT
     return written
 
 
+def backfill_transcript_files_job(spark: SparkSession, files_dir: str, table: EventTable | None = None,
+                                  now: str = INGEST_NOW) -> DataFrame:
+    """Append the new events of every `*.jsonl` transcript below a folder; report per file what was read and written.
+
+    `transcript_id` is the file's path.  `lines` counts all lines, `skipped` those that are
+    blank or not one JSON value, `sent` the events found and `inserted` those stored now.
+    A missing folder gives no rows.
+    """
+    configure(spark)
+    table = table or EventTable(spark, run_dir(spark, "events"))
+    found = read_transcript_files(spark, files_dir)
+    read = found.groupBy("transcript_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(parse_json_text("line").isNull()).alias("skipped")
+    )
+    fields = stage(spark, TR.line_fields(found), "line_fields")
+    batch = stage(spark, TR.transcript_events(TR.line_facts(fields)), "transcript_batch")
+    report = EV.transcript_report(batch, table.append(batch, now))
+    return read.join(report, "transcript_id", "left").fillna(0, ["sent", "inserted"])
+
+
 def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offered and newly written transcript events per source and event, against the stored table."""
     batch = stage(spark, attributed_events(spark, tables_dir), "transcript_batch")
@@ -124,9 +151,9 @@ def backfill_billing_job(spark: SparkSession, tables_dir: str, table: EventTable
     return table.append(billing_backfill_events(spark, tables_dir), INGEST_NOW)
 
 
-def daily_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_events(spark: SparkSession, tables_dir: str, real_users: bool = False) -> DataFrame:
     """Stored-shape productivity events of every landed daily row."""
-    return ED.productivity_stored_events(ED.productivity_events(daily_rows(spark, tables_dir)))
+    return ED.productivity_stored_events(ED.productivity_events(daily_rows(spark, tables_dir)), real_users)
 
 
 def ingest_daily_productivity_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
@@ -153,9 +180,10 @@ def backfill_editor_usage_job(spark: SparkSession, tables_dir: str, table: Event
     return spark.createDataFrame(report, "feed string, read bigint, written bigint")
 
 
-def stop_payload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stop_payload_events(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN,
+                        real_users: bool = False) -> DataFrame:
     """Stored-shape stop events of every distinct end-of-turn payload."""
-    return ED.stop_stored_events(ED.stop_events(stop_payloads(spark, tables_dir)))
+    return ED.stop_stored_events(ED.stop_events(stop_payloads(spark, tables_dir), pattern), real_users)
 
 
 def ingest_stop_payloads_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
@@ -185,32 +213,50 @@ def live_editor_sync_job(spark: SparkSession, tables_dir: str, table: EventTable
     return table.append(live_sync_events(spark, tables_dir), INGEST_NOW)
 
 
-def rebuild_candidates(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """Every landed feed as stored-shape events with its own arrival order."""
+def rebuild_candidates(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN,
+                       real_users: bool = False) -> list[DataFrame]:
+    """Every landed feed as stored-shape events with its own arrival order.
+
+    Transcript events are staged: rows with and without a key part ways later, and
+    would otherwise each be attributed anew.
+    """
     return [
-        attributed_events(spark, tables_dir),
-        ED.usage_message_events(ED.usage_messages(usage_rows(spark, tables_dir))),
-        daily_events(spark, tables_dir),
-        stop_payload_events(spark, tables_dir),
+        stage(spark, attributed_events(spark, tables_dir, pattern, real_users), "transcript_batch"),
+        ED.usage_message_events(ED.usage_messages(usage_rows(spark, tables_dir)), real_users),
+        daily_events(spark, tables_dir, real_users),
+        stop_payload_events(spark, tables_dir, pattern, real_users),
     ]
 
 
-def rebuild_event_table_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
+def rebuild_event_table_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None,
+                            pattern: str = DEFAULT_TASK_PATTERN, real_users: bool = False) -> DataFrame:
     """Rebuild the event table from every landed feed and replace it as a whole.
 
     Producer keys never collide across feeds (each feed has its own key
     prefix or source), so each feed keeps its first arrivals on its own.
+    `pattern` says what a task key looks like; `real_users` names each event's
+    person instead of 'self'.
     """
     configure(spark)
     table = table or EventTable(spark, run_dir(spark, "events"))
     parts = [
         EV.as_events(EV.first_arrivals(EV.with_event_defaults(f, INGEST_NOW)))
-        for f in rebuild_candidates(spark, tables_dir)
+        for f in rebuild_candidates(spark, tables_dir, pattern, real_users)
     ]
     rebuilt = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     return table.replace(rebuilt)
 
 
+def custom_key_effort_job(spark: SparkSession, tables_dir: str, pattern: str = PROJECT_KEY_PATTERN) -> DataFrame:
+    """Rebuild the events under the organisation's own task keys and report the effort of every task."""
+    return R.every_task(rebuild_event_table_job(spark, tables_dir, pattern=pattern))
+
+
+def team_usage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the events with their real users and report the usage of every person over both assistants."""
+    return R.team_usage(rebuild_event_table_job(spark, tables_dir, real_users=True))
+
+
 # DuckDB statements of the same jobs, over the landed tables registered as views.
 
 _STORED = ("ts, source, session_id, \"user\", event, tool, project, task_id, model, tokens_in, tokens_out, "

@@ -10,11 +10,14 @@ tables registered as views under their names; the tests compare the two.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import reports as R
 from usagelens.operators.filters import filter_events, filter_period
-from usagelens.session import configure
+from usagelens.operators.fixed_reports import daily_totals, report_table
+from usagelens.session import configure, run_dir, stage
 from usagelens.sources.tables import read_events, table_path
 
 # The reporting clock of the scheduled jobs.
@@ -486,3 +489,48 @@ SELECT {_DAY} AS day, count(DISTINCT session_id) AS sessions,
        count(*) FILTER (WHERE event = 'message') AS messages
 FROM usage_events GROUP BY 1 ORDER BY 1
 """
+
+
+# Dollars per million input, output, cache-read and cache-write tokens of each model.
+MODEL_PRICES = {
+    "atlas-large-2026-06": ("4", "20", "0.4", "5"),
+    "atlas-large-2026-01": ("12", "60", "1.2", "15"),
+    "atlas-medium-2026-04": ("2", "10", "0.2", "2.5"),
+    "atlas-small-2025-11": ("0.5", "2", "0.05", "0.6"),
+}
+
+
+def task_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of every task: billed cost, and transcript tokens at the price of their model."""
+    return R.task_cost(events(spark, tables_dir), MODEL_PRICES)
+
+
+def _listed_cost_sql() -> str:
+    counters = ("tokens_in", "tokens_out", "cache_read", "cache_write")
+    cases = " ".join(
+        f"WHEN '{model}' THEN " + " + ".join(
+            f"{c} * {Decimal(dollars) / 1_000_000:.12f}" for c, dollars in zip(counters, prices)
+        )
+        for model, prices in MODEL_PRICES.items()
+    )
+    return f"CASE WHEN source = 'claude-code' THEN CASE model {cases} END END"
+
+
+TASK_COST_SQL = f"""
+SELECT task_id, count(*) AS messages, CAST(sum({_TOTAL}) AS BIGINT) AS tokens,
+       CAST(round(coalesce(sum(cost), 0), 4) AS DECIMAL(28,4)) AS cost_usd,
+       count(*) FILTER (WHERE cost IS NULL) AS unpriced_messages,
+       CAST(coalesce(sum({_TOTAL}) FILTER (WHERE cost IS NULL), 0) AS BIGINT) AS unpriced_tokens
+FROM (SELECT *, coalesce(cost_usd, {_listed_cost_sql()}) AS cost FROM usage_events WHERE event = 'message')
+GROUP BY task_id
+"""
+
+
+def precompute_reports_job(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write every grouped report for every period, grouping and source as one table; return it as written."""
+    out = out_dir or run_dir(spark, "fixed_reports")
+    ev = events(spark, tables_dir)
+    daily = stage(spark, daily_totals(ev, as_of), "daily_totals")
+    report_table(ev, daily, as_of).write.parquet(out)
+    return spark.read.parquet(out)

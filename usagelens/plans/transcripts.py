@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.functions.tasks import DEFAULT_TASK_PATTERN
 from usagelens.operators import tasks as TK
 from usagelens.operators import transcripts as TR
+from usagelens.operators.users import with_session_user
 from usagelens.session import configure, stage
-from usagelens.sources.tables import read_hook_table, read_transcript_lines, table_path
+from usagelens.sources.tables import read_hook_table, read_session_user_table, read_transcript_lines, table_path
 from usagelens.sources.transcripts import read_transcripts
 from usagelens.schema import EVENT_COLUMNS
 
@@ -33,9 +35,14 @@ def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.read_hook_payloads(landed_payloads(spark, tables_dir))
 
 
-def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sign-in log: who ran which session."""
+    return read_session_user_table(spark, table_path(tables_dir, "session_users"))
+
+
+def timeline(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Every session's task history, from the landed payloads."""
-    return TK.task_timeline(landed_payloads(spark, tables_dir))
+    return TK.task_timeline(landed_payloads(spark, tables_dir), pattern)
 
 
 def staged_fields(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> DataFrame:
@@ -55,10 +62,11 @@ def facts(spark: SparkSession, tables_dir: str, with_hooks: bool = True) -> Data
     return TR.line_facts(staged_fields(spark, tables_dir, with_hooks))
 
 
-def attributed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attributed_facts(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN) -> DataFrame:
     """Line facts with each line's task as its collecting session had it, else its branch's."""
     fields = staged_fields(spark, tables_dir)
-    return TK.attribute_tasks(TR.line_facts(fields), timeline(spark, tables_dir), points_from=fields)
+    history = timeline(spark, tables_dir, pattern)
+    return TK.attribute_tasks(TR.line_facts(fields), history, points_from=fields, pattern=pattern)
 
 
 def read_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +94,16 @@ def transcript_tool_errors_job(spark: SparkSession, tables_dir: str) -> DataFram
     return TR.transcript_tool_errors(facts(spark, tables_dir, with_hooks=False))
 
 
-def attributed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transcript events with session-task attribution, arrival order kept in `_order`."""
-    return TR.transcript_events(attributed_facts(spark, tables_dir))
+def attributed_events(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN,
+                      real_users: bool = False) -> DataFrame:
+    """Transcript events with session-task attribution, arrival order kept in `_order`.
+
+    `real_users` names the person who ran the session instead of 'self'.
+    """
+    found = attributed_facts(spark, tables_dir, pattern)
+    if real_users:
+        found = with_session_user(found, session_users(spark, tables_dir), "transcript_id")
+    return TR.transcript_events(found)
 
 
 def transcript_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +111,11 @@ def transcript_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributed_events(spark, tables_dir).select(*EVENT_COLUMNS)
 
 
+def repeated_usage_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens counted more than once because a message is spread over several lines, per model."""
+    return TR.repeated_usage(TR.line_fields(lines(spark, tables_dir)))
+
+
 def attribute_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's task: its collecting session's task at collection time, else its branch's."""
     return attributed_facts(spark, tables_dir).select(

@@ -68,6 +68,11 @@ HOOK_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("task_file", T.StringType()),
 ])
 
+SESSION_USER_SCHEMA = T.StructType([
+    T.StructField("session_id", T.StringType()),
+    T.StructField("user_email", T.StringType()),
+])
+
 TOKEN_USAGE_TYPE = T.StructType([
     T.StructField("inputTokens", T.LongType()),
     T.StructField("outputTokens", T.LongType()),

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from usagelens.schema import (
     DAILY_PAGE_SCHEMA,
     HOOK_PAYLOAD_SCHEMA,
+    SESSION_USER_SCHEMA,
     STORED_EVENT_SCHEMA,
     TRANSCRIPT_LINE_SCHEMA,
     USAGE_PAGE_SCHEMA,
@@ -47,3 +48,7 @@ def read_usage_page_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_daily_page_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, DAILY_PAGE_SCHEMA)
+
+
+def read_session_user_table(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, SESSION_USER_SCHEMA)
