@@ -10,6 +10,7 @@ tables registered as views under their names; the tests compare the two.
 
 from __future__ import annotations
 
+import inspect
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,28 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_events(spark, table_path(tables_dir, "usage_events"))
 
 
+#: Reports whose period, grouping and other choices a caller may set.
+CHOOSABLE = {
+    report.__name__: report
+    for report in (R.query_usage, R.top_tools, R.sessions_summary, R.token_usage, R.latency_stats, R.tool_stats,
+                   R.stop_reasons, R.productivity, R.by_task, R.untracked_usage)
+}
+
+
+def chosen_report(spark: SparkSession, tables_dir: str, report: str, choices: dict[str, str]) -> DataFrame:
+    """A report with choices given as text, such as `period`, `group_by`, `source`, `user`, `limit` or `as_of`.
+
+    What is not chosen keeps the report's own default; the clock is then the present time.
+    """
+    if report not in CHOOSABLE:
+        raise ValueError(f"report must be one of {sorted(CHOOSABLE)}, got {report!r}")
+    known = list(inspect.signature(CHOOSABLE[report]).parameters)[1:]
+    if unknown := set(choices) - set(known):
+        raise ValueError(f"{report} takes {known}, not {sorted(unknown)}")
+    typed = {name: int(value) if name == "limit" else value for name, value in choices.items()}
+    return CHOOSABLE[report](events(spark, tables_dir), **typed)
+
+
 # DuckDB helpers shared by the SQL below.  `meta_long(k)` is a top-level
 # numeric meta key, NULL unless meta is an object holding an integer there.
 _DAY = "strftime(timezone('UTC', ts), '%Y-%m-%d')"
