@@ -23,10 +23,8 @@ def expected(texts: dict[int, str | None]) -> dict[int, tuple[int, str]]:
         left, lines = [], (texts[doc_id] or "").split("\n")
         for line in lines:
             words = line.encode().split()
-            if len(words) < 5:
-                left.append(line)
-                continue
-            if not any(abs(len(words) - len(s)) < 2 and distance(words, s) < 2 for s in seen):
+            alike = (lambda s: distance(words, s) < 2) if len(words) >= 5 else words.__eq__
+            if not words or not any(alike(s) for s in seen if len(s) >= 5 or len(words) < 5):
                 left.append(line)
             seen.append(words)
         out[doc_id] = len(lines) - len(left), "\n".join(left)
@@ -54,5 +52,12 @@ def test_lines_alike_an_earlier_one_go(spark):
     assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in got} == expected(texts)
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    texts = {1: "Read more\n\nHome\none two three four", 2: "Read  more\n\nRead less\nHome\none two three five", 3: "Home"}
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in texts.items()], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in rows_of(drop_repeated_lines(docs))}
+    assert got == {1: texts[1], 2: "\nRead less\none two three five", 3: ""}
+
+
 def test_empty_table(spark, no_documents):
     assert drop_repeated_lines(no_documents).count() == 0

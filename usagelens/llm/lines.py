@@ -34,9 +34,10 @@ def _last(line: Column, n: Column) -> Column:
 
 
 def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """Position `at`, `whole` key and keys of the `halves` of every line of at least `min_words` words.
+    """Position `at`, `whole` key and keys of the `halves` of every line that has a word.
 
-    The halves are also taken as a line of one word less has them.
+    The halves are also taken as a line of one word less has them.  A line of fewer than
+    `min_words` words has none, as only equal lines are looked for.
     """
     front, back = (lambda key, side=side: F.struct(F.lit(side).alias("front"), key.alias("key")) for side in (True, False))
     line, half = F.col("line"), F.floor(F.size("line") / 2).cast("int")
@@ -44,12 +45,15 @@ def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
     return (
         docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
         .select(F.struct("doc_id", "place").alias("at"), words(line).alias("line"))
-        .where(F.size("line") >= min_words)
+        .where(F.size("line") > 0)
         .select(
             "at",
             F.struct(_first(line, half).alias("a"), _last(line, F.size(line) - half).alias("b")).alias("whole"),
-            F.array_distinct(
-                F.array(front(_first(line, half)), back(_last(line, half)), front(_first(line, less)), back(_last(line, less)))
+            F.when(
+                F.size("line") >= min_words,
+                F.array_distinct(
+                    F.array(front(_first(line, half)), back(_last(line, half)), front(_first(line, less)), back(_last(line, less)))
+                ),
             ).alias("halves"),
         )
     )
@@ -136,7 +140,8 @@ def drop_repeated_lines(
     were, joined by line feeds.  Earlier means in a document with a smaller `doc_id`,
     or above in the same one; lines are judged on the input, so a line also goes when
     the earlier one does.  Words are compared, not the space between them.  Lines of
-    fewer than `min_words` words always stay.  A null text counts as one empty line
+    fewer than `min_words` words go only if they equal an earlier one, and lines without
+    a word always stay.  A null text counts as one empty line
     and comes back as an empty text.  `doc_id` must be unique and not null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
