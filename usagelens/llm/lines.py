@@ -1,11 +1,15 @@
-"""Remove lines that repeat an earlier line of the corpus, up to one changed word.
+"""Remove lines that repeat an earlier line of the corpus, up to one changed character.
 
-Two lines are alike when one becomes the other by replacing, adding or leaving out
-at most one word.  Every such pair shares a variant: both lines with one word left
-out at the same place, or one with a word left out where the other has none.  So all
-variants are written down as hashed keys, and where keys meet only the earliest
-position counts.  No pair of lines is ever formed, and a line that fills a third of
-the corpus costs as much as any other.
+Two lines are alike when they differ in one word at most, and the two words by an edit
+distance of at most one character; a word that only one line has is compared with an
+empty one.  So a misspelt line goes, and one that names another day or place stays.
+
+Every such pair shares a variant: both lines with one word left out at the same place,
+or one with a word left out where the other has none.  So all variants are written
+down as hashed keys.  Where keys meet, the words left out are compared in the same
+way, by their variants with one character left out, and only the earliest position
+counts.  No pair of lines is ever formed, and a line that fills a third of the corpus
+costs as much as any other.
 
 Equal lines are put together first, and few lines have another partner.  One changed
 word leaves the first or the last half of a line as it was, so only lines that share
@@ -69,10 +73,12 @@ def _variants(lines: DataFrame) -> DataFrame:
     """The variants of `lines`: what stands before and after a `place` at which a word, or none, is left out.
 
     `lines` has `at`, `line` and whether its `front` half is shared; the place then lies behind it, else before the last half.
+    `word` is what was left out, empty for none.
     """
     before, after, n = F.col("before"), F.col("after"), F.size("line")
     variant = lambda k, cut: F.struct(
-        k.alias("place"), F.get(before, k).alias("before"), F.get(after, n - k - cut).alias("after"), F.lit(cut == 1).alias("cut")
+        k.alias("place"), F.get(before, k).alias("before"), F.get(after, n - k - cut).alias("after"),
+        (F.get("line", k) if cut else F.lit("")).alias("word"),
     )
     less = F.floor((n - 1) / 2).cast("int")
     places = lambda last: F.sequence(F.when(F.col("front"), less).otherwise(0), F.when(F.col("front"), last).otherwise(last - less))
@@ -92,6 +98,19 @@ def _variants(lines: DataFrame) -> DataFrame:
     )
 
 
+def _spellings(word: Column) -> Column:
+    """Keys of `word` with one character, or none, left out at each place.
+
+    Two words share one exactly if their edit distance is at most one.
+    """
+    n = F.char_length(word)
+    key = lambda k, cut: F.xxhash64(k, F.substring(word, F.lit(1), k), F.substring(word, k + 1 + cut, n))
+    return F.concat(
+        F.transform(F.sequence(F.lit(0), n), lambda k: key(k, 0)),
+        F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda k: key(k, 1))).otherwise(F.array().cast("array<long>")),
+    )
+
+
 def find_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """`doc_id` and `places` (ascending line numbers from 0) of all lines to remove, given `doc_id` and `text`."""
     keyed = stage(docs.sparkSession, _line_keys(docs, min_words), "line_keys")
@@ -117,17 +136,16 @@ def find_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
         .select(F.struct("doc_id", "found.place").alias("at"), words(F.col("found.line")).alias("line"), "found.front")
     )
     variants = stage(docs.sparkSession, _variants(suspects), "line_variants")
-    # Lines with a word left out are alike each other and any whole line; two whole lines never meet here.
-    earliest = (
-        variants.groupBy("place", "before", "after")
-        .agg(F.min("at").alias("first"), F.min(F.when(F.col("cut"), F.col("at"))).alias("first_cut"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-    )
-    changed = (
-        variants.join(earliest, ["place", "before", "after"])
-        .where(F.col("at") > F.when(F.col("cut"), F.col("first")).otherwise(F.col("first_cut")))
-        .select("at")
+    variant = ["place", "before", "after"]
+    met = variants.groupBy(*variant).agg(F.min("word").alias("low"), F.max("word").alias("high")).where("low <> high")
+    spelt = (
+        variants.join(met.select(*variant), variant)
+        .select("at", *variant, F.explode(_spellings(F.col("word"))).alias("spelling"))
+        .select("at", F.xxhash64("place", "before", "spelling").alias("a"), F.xxhash64("spelling", "after").alias("b"))
     )
+    spelt = stage(docs.sparkSession, spelt, "line_spellings")
+    earliest = spelt.groupBy("a", "b").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    changed = spelt.join(earliest.select("a", "b", "first"), ["a", "b"]).where(F.col("at") > F.col("first")).select("at")
     return copies.unionByName(changed).groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
 
 
