@@ -53,5 +53,16 @@ def test_notices(spark):
     assert labels == {1: ["apache-2.0"], 2: [], 3: ["mit"], 4: ["gpl", "gpl-3.0"], 5: ["mit"], 6: []}
 
 
+def test_several_full_notices_in_one_document(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    mpl = "subject to the terms of the Mozilla Public License, v. 2.0"
+    texts = {1: f"{mit}. {bsd}.", 2: f"{mpl}\n{bsd}\n{mit}", 3: "binary forms, permission and a copy"}
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in texts.items()], SCHEMA)
+    for rarest in (8, 3):
+        got = {r["doc_id"]: (r["labels"], r["score"]) for r in rows_of(scan_licences(spark, docs, rarest=rarest))}
+        assert got == {1: (["bsd", "mit"], 1.0), 2: (["bsd", "mit", "mpl-2.0"], 1.0), 3: ([], 0.0)}
+
+
 def test_empty_table(spark, no_documents):
     assert scan_licences(spark, no_documents).count() == 0

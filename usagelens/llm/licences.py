@@ -1,8 +1,8 @@
 """Find licence notices by where their rare words stand.
 
 The words of known notices are indexed with their positions.  In each document the
-rarest notice words, by document frequency over the whole corpus, are looked up
-there; hits of one notice that agree on where it would start add up, and a notice
+rarest words of every notice, by document frequency over the whole corpus, are looked
+up; hits of one notice that agree on where it would start add up, and a notice
 whose key phrase stands at that place is reported.  The text itself is read once
 and never shuffled: only the few notice words of a document travel.
 """
@@ -90,9 +90,9 @@ def scan_licences(
     sorted) and `score`: the largest share of a notice's looked-up words that stand
     in place, 1 for a bare phrase, 0 without any label.
 
-    Of each document the `rarest` notice words by document frequency are looked up.
-    A notice counts when at least `min_share` of the words it could match that way
-    agree on one start, and its key phrase stands there.  Documents without notice
+    Of each notice the `rarest` words by document frequency are looked up, whatever
+    other notices the document holds.  A notice counts when at least `min_share` of
+    them agree on one start, and its key phrase stands there.  Documents without notice
     words, empty and null ones included, have empty arrays and score 0.  `doc_id`
     must be unique and not null.
     """
@@ -117,26 +117,28 @@ def scan_licences(
         [(n, word, at) for n, (_, notice, _) in enumerate(NOTICES) for at, word in _indexed(notice)],
         "notice int, word string, place int",
     )
-    rarity = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("n_docs", "word"))
-    votes = (
-        spots.join(frequency, "word")
+    rarity = F.dense_rank().over(Window.partitionBy("notice").orderBy(F.coalesce("n_docs", F.lit(0)), "word"))
+    looked_up = (
+        postings.join(frequency, "word", "left")
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= rarest)
-        .join(F.broadcast(postings), "word")
-        .groupBy("doc_id", "notice", (F.col("at") - F.col("place")).alias("start"))
+        .select("notice", "word", "place", F.count(F.lit(1)).over(Window.partitionBy("notice")).alias("n_places"))
+    )
+    votes = (
+        spots.join(F.broadcast(looked_up), "word")
+        .groupBy("doc_id", "notice", "n_places", (F.col("at") - F.col("place")).alias("start"))
         .agg(F.count(F.lit(1)).alias("votes"))
     )
-    share, key_phrase, label = F.lit(0.0), F.lit(False), F.lit(None).cast("string")
+    key_phrase, label = F.lit(False), F.lit(None).cast("string")
     for n, (name, notice, phrase) in enumerate(NOTICES):
         this = F.col("notice") == n
-        share = F.when(this, F.least(F.lit(1.0), F.col("votes") / min(rarest, len(_indexed(notice))))).otherwise(share)
         lead = len(notice[: notice.index(phrase)].split())
         key_phrase = F.when(
             this, F.array_contains(_starts(F.col("hits"), phrase), F.col("start") + lead)
         ).otherwise(key_phrase)
         label = F.when(this, name).otherwise(label)
     verified = (
-        votes.withColumn("share", share)
+        votes.withColumn("share", F.col("votes") / F.col("n_places"))
         .where(F.col("share") >= min_share)
         .join(found.select("doc_id", "hits"), "doc_id")
         .where(key_phrase)
