@@ -48,5 +48,17 @@ def test_limits_follow_the_group(spark):
     assert {r.doc_id for r in keep_good(docs, verdicts).collect()} == kept
 
 
+def test_a_small_group_does_not_set_its_own_limits(spark):
+    import random
+
+    rng = random.Random(8)
+    texts = [("en", "web", " ".join(some_words(rng, 80))) for _ in range(40)]
+    # Made-up junk, alone in its source, its language or both.
+    texts += [(lang, source, "|& ".join(some_words(rng, 80))) for lang, source in [("en", "new"), ("de", "web"), (None, None)]]
+    docs = spark.createDataFrame([(i, t, lang, s, 0) for i, (lang, s, t) in enumerate(texts)], SCHEMA)
+    reasons = {r["doc_id"]: r["reason"] for r in rows_of(judge_quality(spark, docs))}
+    assert reasons == dict.fromkeys(range(40)) | dict.fromkeys(range(40, 43), "symbol_share")
+
+
 def test_empty_table(spark, no_documents):
     assert judge_quality(spark, no_documents).count() == 0

@@ -70,17 +70,37 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def usual_limits(measures: DataFrame, spread: float = 6.0, accuracy: int = 1000) -> DataFrame:
+def usual_limits(measures: DataFrame, spread: float = 6.0, accuracy: int = 1000, enough: int = 30) -> DataFrame:
     """Per `lang` and `source` the largest share of each kind that still counts as usual.
 
     The limit is the median, plus `spread` times the distance from the lower quartile
     to the median, plus the fixed allowance of `SHARES`.  Only the lower half is
     measured, so a group may hold almost half junk without raising its own limits.
+
+    A group of fewer than `enough` documents says little about what is usual, so the
+    rest of the weight goes to the limits of its language, and of the whole corpus if
+    the language is as small.
     """
     quartiles = [F.percentile_approx(s, [0.25, 0.5], accuracy).alias(s) for s in SHARES]
     limit = lambda s, slack: F.col(s)[1] + spread * (F.col(s)[1] - F.col(s)[0]) + slack
-    return measures.groupBy("lang", "source").agg(*quartiles).select(
-        "lang", "source", *[limit(s, slack).alias(f"{s}_limit") for s, slack in SHARES.items()]
+
+    def limits(of: str, *keys: str) -> DataFrame:
+        return measures.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *quartiles).select(
+            *keys,
+            F.least(F.lit(1.0), F.col("n") / enough).alias(f"{of}_weight"),
+            F.struct(*[limit(s, slack).alias(s) for s, slack in SHARES.items()]).alias(of),
+        )
+
+    def blended(share: str) -> Column:
+        wider = F.col("language_weight") * F.col("language")[share] + (1 - F.col("language_weight")) * F.col("corpus")[share]
+        return F.col("group_weight") * F.col("group")[share] + (1 - F.col("group_weight")) * wider
+
+    language = limits("language", "lang").withColumnRenamed("lang", "_lang")
+    return (
+        limits("group", "lang", "source")
+        .join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("_lang")))
+        .crossJoin(F.broadcast(limits("corpus")))
+        .select("lang", "source", *[blended(s).alias(f"{s}_limit") for s in SHARES])
     )
 
 
