@@ -1,7 +1,7 @@
 """Jobs that apply the text operators to the tables of a folder.
 
-Each takes the session and a folder that holds `documents.parquet`, `pages.parquet`
-and `embeddings.parquet`, reads the whole table it works on and returns one row per
+Each takes the session and a folder that holds `documents.parquet`, `pages.parquet`,
+`embeddings.parquet` and `benchmark.parquet`, reads the whole table it works on and returns one row per
 document, page, vector or piece, with digests in place of long contents.
 """
 
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from usagelens.llm.licences import scan_licences
 from usagelens.llm.lines import drop_repeated_lines
 from usagelens.llm.mixing import mix_sources
+from usagelens.llm.neighbours import nearest_vectors
 from usagelens.llm.packing import pack_documents
 from usagelens.llm.quality import judge_quality
+from usagelens.llm.ranking import rank_documents
+from usagelens.llm.runs import collapse_runs, strongest_run
 from usagelens.llm.simhash import near_duplicates
 from usagelens.llm.substrings import remove_repeats
 from usagelens.llm.vectors import near_vectors
@@ -104,3 +107,30 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near-duplicate links and group, and whether it stands for its group."""
     groups = near_vectors(spark, _table(spark, folder, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs, the strongest of them, and checksums of all runs and of the text without repeats."""
+    found = collapse_runs(docs).withColumn("strongest", strongest_run())
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    return nearest_vectors(spark, _table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their terms."""
+    return rank_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
