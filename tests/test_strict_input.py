@@ -14,6 +14,7 @@ from tests.conftest import sf_dir
 from usagelens.functions.json import parse_json_text
 from usagelens.functions.time import epoch_millis, epoch_millis_to_ts, iso_instant
 from usagelens.operators.events import validate_events
+from usagelens.operators.reports import latency_stats
 from usagelens.operators.transcripts import line_facts
 from usagelens.plans.ingest import live_sync_events
 from usagelens.schema import EVENT_SCHEMA
@@ -29,7 +30,7 @@ def values(spark, texts, column):
 
 def test_text_after_a_json_value_is_refused(spark):
     good = ['{"a":1}', ' {"a": [1, {}]} ', "[1]", "3", '"x"']
-    bad = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"b":2', "", " ", None, "{"]
+    bad = ["1,2", "1],[2", '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"b":2', "", " ", None, "{"]
     assert values(spark, good + bad, parse_json_text("text").isNotNull()) == [True] * len(good) + [False] * len(bad)
 
 
@@ -43,6 +44,15 @@ def test_lines_and_meta_with_junk_after_them(spark):
     assert [(r.event_id, r.violations) for r in validate_events(rows).collect()] == [(2, ["meta"])]
 
 
+def test_reports_ignore_meta_with_text_after_it(spark):
+    configure(spark)
+    event = dict.fromkeys(["tokens_in", "tokens_out", "cache_read", "cache_write"], 0)
+    event |= {"ts": dt.datetime(2026, 9, 1), "source": "claude-code", "event": "message", "session_id": "s", "user": "u"}
+    meta = ['{"latency_ms":7}', '{"latency_ms":5} junk', '{"latency_ms":5},{"latency_ms":5}', '[{"latency_ms":5}]', "null", "", None]
+    rows = spark.createDataFrame([event | {"meta": m} for m in meta], EVENT_SCHEMA)
+    assert [(r.turns, r.max_ms) for r in latency_stats(rows, "model", period="all").collect()] == [(1, 7)]
+
+
 def test_only_whole_instants_are_times(spark):
     configure(spark)
     good = ["2026-09-01T10:00:00Z", "2026-09-01T10:00:00.123Z", "2026-09-01T12:00:00+02:00"]
