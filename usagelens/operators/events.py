@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelens.functions.json import parse_json_text
 from usagelens.operators.filters import as_instant
@@ -98,10 +99,52 @@ def events_to_write(batch: DataFrame, existing: DataFrame, now: dt.datetime | st
     `batch` carries the arrival order column `order`; without it the order
     in which the rows are read is their arrival order.  The result keeps it.
     """
+    return new_events(distinct_events(batch, now, order), existing)
+
+
+def distinct_events(batch: DataFrame, now: dt.datetime | str, order: str = ORDER_COLUMN) -> DataFrame:
+    """The storable rows of `batch`, each key once: `events_to_write` for an empty table."""
     if order not in batch.columns:
         batch = batch.withColumn(order, F.monotonically_increasing_id())
-    completed = with_event_defaults(batch, now).where(has_required(batch))
-    return new_events(first_arrivals(completed, order), existing)
+    return first_arrivals(with_event_defaults(batch, now).where(has_required(batch)), order)
+
+
+def comparable_order(rows: DataFrame, order: str = ORDER_COLUMN) -> Column:
+    """The arrival order as texts that compare alike, whatever fields it has.
+
+    Stored with an event, it tells later batches whether their copy of the event came
+    first.  Whole numbers and times become digits of equal length.
+    """
+    kind = rows.schema[order].dataType
+    fields = [(F.col(order)[f.name], f.dataType) for f in kind] if isinstance(kind, T.StructType) else [(F.col(order), kind)]
+
+    def text(value: Column, of: T.DataType) -> Column:
+        if isinstance(of, T.StringType):
+            return value
+        number = F.unix_micros(value) if isinstance(of, T.TimestampType) else value
+        return F.lpad((number.cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string"), 20, "0")
+
+    return F.array(*[F.coalesce(text(value, of), F.lit("")) for value, of in fields])
+
+
+def earliest_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """`rows` that are new or came before every stored copy, with the batches of those copies as `stale`.
+
+    Both sides carry `arrival` (see `comparable_order`); a stored key without one stays
+    as it is.  Rows without a key always pass.
+    """
+    keyed = rows.where(F.col("ext_id").isNotNull())
+    first = (
+        stored.join(keyed.select("source", "ext_id").distinct(), ["source", "ext_id"])
+        .groupBy("source", "ext_id")
+        .agg(F.min("arrival").alias("first"), F.bool_or(F.col("arrival").isNull()).alias("fixed"),
+             F.collect_set("batch_id").alias("stale"))
+    )
+    better = F.col("fixed").isNull() | (~F.col("fixed") & (F.col("arrival") < F.col("first")))
+    chosen = keyed.join(first, ["source", "ext_id"], "left").where(better).select(*rows.columns, "stale")
+    return chosen.unionByName(
+        rows.where(F.col("ext_id").isNull()).withColumn("stale", F.lit(None).cast("array<string>"))
+    )
 
 
 def transcript_report(batch: DataFrame, written: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def timestamp_text() -> Column:
     return _text("$.timestamp")
 
 
-def line_facts(lines: DataFrame) -> DataFrame:
+def line_facts(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per distinct line that parses as a JSON object, with its event fields.
 
     Input: raw lines (`transcript_id`, `line_no`, `line`, and optionally
@@ -69,27 +69,31 @@ def line_facts(lines: DataFrame) -> DataFrame:
     read and only the narrow fields are shuffled.  The latency carry reads
     the fields twice, so callers with large inputs pass staged fields (see
     `usagelens.session.stage`) rather than raw lines.
+
+    When earlier lines were read before, `known` holds their `last_marks`.
     """
     fields = lines if "ts_text" in lines.columns else line_fields(lines)
-    return _with_latency(_chunked(fields))
+    return _with_latency(_chunked(fields), known)
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
     """Event fields of every line that parses as a JSON object, without latency or deduplication.
 
-    The row-local half of `line_facts`, for callers that order lines
-    themselves, such as a stream carrying each transcript's clock.
+    The row-local half of `line_facts`, for callers that stage it.
     """
-    keep = [c for c in ("hook_session_id", "collected_at", "prev_ts_text") if c in lines.columns]
+    keep = [c for c in ("hook_session_id", "collected_at") if c in lines.columns]
     parsed = parse_objects(lines, ["transcript_id", "line_no", *keep])
     return _event_fields(parsed, keep)
 
 
-def with_carried_latency(fields: DataFrame) -> DataFrame:
-    """`line_fields` rows with `prev_ts_text` (the previous timestamped line's text) to line facts."""
-    return fields.withColumn(
-        "latency_ms", _latency(F.col("ts"), iso_instant(F.col("prev_ts_text")))
-    ).drop("prev_ts_text")
+def _mark() -> Column:
+    """Line number and time of a line that moves the latency clock; NULL for others."""
+    return F.when(F.length("ts_text") > 0, F.struct(F.col("line_no").alias("line_no"), F.col("ts").alias("ts")))
+
+
+def last_marks(fields: DataFrame) -> DataFrame:
+    """Per transcript, the last line number (`last_line_no`) and the last timestamped line (`mark`)."""
+    return fields.groupBy("transcript_id").agg(F.max("line_no").alias("last_line_no"), F.max(_mark()).alias("mark"))
 
 
 def _latency(ts: Column, prev_ts: Column) -> Column:
@@ -137,11 +141,12 @@ def _event_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _with_latency(facts: DataFrame) -> DataFrame:
-    stamped = F.length("ts_text") > 0
-    mark = F.when(stamped, F.struct(F.col("line_no").alias("line_no"), F.col("ts").alias("ts")))
-
+def _with_latency(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    mark = _mark()
     chunk_last = facts.groupBy("transcript_id", "chunk").agg(F.max(mark).alias("chunk_mark"))
+    if known is not None:
+        before = F.lit(-1).cast(facts.schema["chunk"].dataType)
+        chunk_last = chunk_last.unionByName(known.select("transcript_id", before.alias("chunk"), F.col("mark").alias("chunk_mark")))
     earlier_chunks = Window.partitionBy("transcript_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
