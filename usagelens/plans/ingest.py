@@ -32,10 +32,11 @@ from usagelens.plans.editor import (
 from usagelens.plans.reports import events
 from usagelens.plans.transcripts import attributed_events, facts
 from usagelens.schema import EVENT_COLUMNS
-from usagelens.session import configure, run_dir, stage
+from usagelens.session import configure, run_dir, stage, staging
 from usagelens.sources.event_table import EventTable
+from usagelens.sources.latest import LatestRows
 from usagelens.sources.tables import read_usage_page_table, table_path
-from usagelens.sources.transcripts import read_transcript_files
+from usagelens.sources.transcripts import read_lines_from, read_transcript_files, transcript_files
 
 # The writer's clock: fills a missing event time.
 INGEST_NOW = "2026-11-02T12:00:00Z"
@@ -90,6 +91,57 @@ def backfill_transcript_files_job(spark: SparkSession, files_dir: str, table: Ev
     return read.join(report, "transcript_id", "left").fillna(0, ["sent", "inserted"])
 
 
+#: How far each file was read, and its last timestamped line.
+FILE_SCHEMA = "transcript_id string, position long, mark struct<line_no: long, ts: timestamp>"
+
+
+def tail_transcript_files_job(spark: SparkSession, files_dir: str, table: EventTable | None = None,
+                              now: str = INGEST_NOW) -> DataFrame:
+    """Append the events of the lines that were added to `*.jsonl` transcripts since the last run on `table`.
+
+    Only complete lines are read, from where the last run stopped; latency goes on from
+    its last timestamped line.  A file that became shorter is read from its start again.
+    Where each file was left is kept next to the table and moves on only after the events
+    are written, so a run that failed is simply repeated.  Returns the rows written.
+    """
+    configure(spark)
+    table = table or EventTable(spark, run_dir(spark, "events"))
+    places = LatestRows(spark, f"{table.path}/files", "transcript_id", FILE_SCHEMA)
+    run = places.next_run()
+    with staging(spark):
+        known = places.before(run)
+        files = transcript_files(spark, files_dir).join(known, "transcript_id", "left")
+        goes_on = F.col("position") <= F.col("length")
+        files = stage(
+            spark,
+            files.select("transcript_id", "length", F.when(goes_on, F.col("position")).otherwise(0).cast("long").alias("start"),
+                         F.when(goes_on, F.col("mark")).alias("mark"), F.col("position").alias("before")),
+            "transcript_files",
+        )
+        lines = stage(spark, read_lines_from(files.select("transcript_id", "length", "start")), "new_lines")
+        fields = stage(spark, TR.line_fields(lines), "line_fields")
+        batch = TR.transcript_events(TR.line_facts(fields, files.where("mark IS NOT NULL").select("transcript_id", "mark")))
+        written = table.append(batch, now, f"files-{run}", writer="files")
+        ends = lines.groupBy("transcript_id").agg(F.max("position").alias("end"))
+        marks = TR.last_marks(fields).select("transcript_id", F.col("mark").alias("last"))
+        moved = files.join(ends, "transcript_id", "left").join(marks, "transcript_id", "left").select(
+            "transcript_id", F.coalesce("end", "start").alias("position"), F.coalesce("last", "mark").alias("mark"), "before"
+        )
+        places.write(moved.where("NOT position <=> before").drop("before"), run)
+    return written
+
+
+def tailed_events(table: EventTable) -> DataFrame:
+    """All events that `tail_transcript_files_job` appended, with `run` (from 1), `transcript_id` and `latency_ms`."""
+    rows = table.appended().where(F.col("writer") == "files")
+    return rows.select(
+        (F.substring_index("batch_id", "-", -1).cast("int") + 1).alias("run"),
+        F.col("arrival")[0].alias("transcript_id"),
+        *EVENT_COLUMNS,
+        R.latency_ms().alias("latency_ms"),
+    )
+
+
 def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offered and newly written transcript events per source and event, against the stored table."""
     batch = stage(spark, attributed_events(spark, tables_dir), "transcript_batch")
