@@ -41,5 +41,22 @@ def test_links_and_groups(spark, monkeypatch, block):
     assert {i: r["n_links"] for i, r in got.items()} == degree
 
 
+def test_a_dense_label_gets_the_passes_it_needs(spark):
+    """All vectors are alike, and only the nearest few are compared, so that one round of passes misses many pairs."""
+    rng = np.random.default_rng(8)
+    n, size, unit = 12_000, 32, lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    centre = unit(rng.standard_normal((1, size)))
+    rows = unit(3 * centre + unit(rng.standard_normal((n, size))))  # cosines of about 0.9 among them
+    near = unit(rows[: n // 4] + 0.17 * unit(rng.standard_normal((n // 4, size))))
+    data = [(i, v.tolist(), 1, None) for i, v in enumerate(np.concatenate([rows, near]))]
+    table = spark.createDataFrame(data, SCHEMA)
+    got = {r["vec_id"]: r["n_links"] for r in rows_of(near_vectors(spark, table, passes=4, reach=4))}
+    every = np.concatenate([rows, near]).astype("f4").astype("f8")
+    every = unit(every)
+    probes = np.arange(0, len(every), 10)
+    links = (every[probes] @ every.T >= 0.98).sum(axis=1) - 1
+    assert sum(got[i] for i in probes.tolist()) >= 0.98 * links.sum() > 200
+
+
 def test_empty_table(spark):
     assert near_vectors(spark, spark.createDataFrame([], SCHEMA)).count() == 0

@@ -5,6 +5,10 @@ the vectors of a label are ordered by these bits.  Near vectors share most bits
 so tend to stand close together; each is compared with the few after it.  What one
 pass misses another finds, and the links of all passes together connect the groups.
 
+How many passes that takes depends on how many vectors a label has and how alike they
+are.  So passes run in rounds.  Each round finds about the same share of the joins still
+missing, which tells from the last two rounds how many are left.
+
 Links inside a group are then counted exactly, tile by tile, so that a group larger
 than the compared stretch still gets all of its links.
 """
@@ -57,10 +61,29 @@ def _ranked(rows: DataFrame, order: list[str], spark: SparkSession) -> DataFrame
     return placed.join(before, "piece").withColumn("rank", F.col("before") + F.col("place")).drop("piece", "place", "before")
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link per node: all nodes that the links `a` to `b` reach, each with the smallest one it is connected to."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places[: len(a)], places[len(a) :]
+    least = np.arange(len(nodes))
+    while (least[a] != least[b]).any():
+        both = np.minimum(least[a], least[b])
+        # Not only the ends but also what they were hung on moves down, which shortens long chains.
+        for end in (a, b):
+            np.minimum.at(least, least[end], both)
+            np.minimum.at(least, end, both)
+        least = least[least]
+    least = least[least]
+    return nodes, nodes[least]
+
+
 def find_links(
-    spark: SparkSession, vectors: DataFrame, *, min_cosine: float, passes: int, reach: int, seed: int
+    spark: SparkSession, vectors: DataFrame, *, min_cosine: float, turns: range, reach: int, seed: int
 ) -> DataFrame:
-    """Links `a`, `b` found between near vectors of `usable_vectors`; enough of them to connect each group."""
+    """Links `a`, `b` between different components of `vectors` that hold near vectors, as the passes `turns` find them.
+
+    `vectors` are `usable_vectors` with the `component` that earlier passes gave them.
+    """
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +91,7 @@ def find_links(
             for length in np.unique(lengths):
                 at = pa.array(np.flatnonzero(lengths == length))
                 units = _matrix(batch.column(2).take(at))
-                for turn in range(passes):
+                for turn in turns:
                     directions = np.random.default_rng([seed, turn, int(length)]).standard_normal((int(length), _BITS))
                     code = (units @ directions > 0) @ (1 << np.arange(_BITS, dtype="i8"))
                     columns = [ids.take(at), labels.take(at), pa.array(np.full(len(at), turn, "i4")), pa.array(code)]
@@ -80,16 +103,17 @@ def find_links(
         table = table.sort_by("rank")
         ids, ranks = table.column("vec_id").to_numpy(), table.column("rank").to_numpy()
         units = _matrix(table.column("vector"))
+        components = table.column("component").to_numpy()
         groups = np.array([hash(g) for g in zip(*(table.column(c).to_pylist() for c in ("turn", "label")))])
         a, b = [], []
         for step in range(1, min(reach, len(ids) - 1) + 1):
-            same = groups[step:] == groups[:-step]
+            same = (groups[step:] == groups[:-step]) & (components[step:] != components[:-step])
             same &= np.einsum("ij,ij->i", units[step:], units[:-step]) >= min_cosine
             found = np.flatnonzero(same & (ranks[:-step] // BLOCK == table.column("block")[0].as_py()))
-            a.append(ids[found])
-            b.append(ids[found + step])
-        a, b = (np.concatenate([np.empty(0, "i8"), *x]) for x in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            a.append(components[found])
+            b.append(components[found + step])
+        nodes, least = _joined(*(np.concatenate([np.empty(0, "i8"), *x]) for x in (a, b)))
+        return pa.table({"a": least[nodes != least], "b": nodes[nodes != least]})
 
     codes = vectors.select("vec_id", "label", "vector").mapInArrow(
         project, f"vec_id long, label {dict(vectors.dtypes)['label']}, turn int, code long, size int"
@@ -99,13 +123,39 @@ def find_links(
     blocks = F.array_distinct(F.array(own, F.floor(F.greatest(F.lit(0), F.col("rank") - reach) / BLOCK)))
     spread = ranked.select("vec_id", "size", "turn", "rank", F.explode(blocks).alias("block"))
     return (
-        spread.join(vectors.select("vec_id", "label", "vector"), "vec_id")
+        spread.join(vectors.select("vec_id", "label", "vector", "component"), "vec_id")
         .groupBy("block", "size")
         .applyInArrow(compare, "a long, b long")
         .distinct()
     )
 
 
+def group_vectors(
+    spark: SparkSession, vectors: DataFrame, *, min_cosine: float, passes: int, missed: float, reach: int, seed: int
+) -> DataFrame:
+    """`vectors` with their `component`, after as many rounds of passes as it takes.
+
+    Ends when the joins still missing are estimated at no more than a share `missed` of all.
+    """
+    grouped = vectors.withColumn("component", F.col("vec_id"))
+    joins: list[int] = []
+    while True:
+        turns = range(len(joins) * passes, (len(joins) + 1) * passes)
+        links = find_links(spark, grouped, min_cosine=min_cosine, turns=turns, reach=reach, seed=seed)
+        reached = stage(spark, connected_components(spark, links), "joined_components")
+        joins.append(reached.where("node != component").count())
+        if joins[-1]:
+            moved = reached.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            grouped = grouped.join(moved, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+            grouped = stage(spark, grouped.drop("joined"), "grouped_vectors")
+        if not joins[-1]:
+            return grouped
+        if len(joins) > 1 and joins[-1] < joins[-2]:
+            left = joins[-1] ** 2 / (joins[-2] - joins[-1])
+            if left <= missed * sum(joins):
+                return grouped
+
+
 def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     """`vec_id`, `n_links` of all `members` (`vec_id`, `copies`, `vector`, `component`), within their component.
 
@@ -147,6 +197,7 @@ def near_vectors(
     *,
     min_cosine: float = 0.98,
     passes: int = 16,
+    missed: float = 0.005,
     reach: int = 48,
     seed: int = 11,
     id_col: str = "vec_id",
@@ -161,6 +212,8 @@ def near_vectors(
     null, empty or zero, that hold a null or non-finite component, or that have no
     label are linked to none, not even to their copies; neither are vectors of
     different length.  `vec_id` must be unique and not null.
+
+    Rounds of `passes` passes run until an estimated share `missed` of all joins is left.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"),
@@ -168,10 +221,9 @@ def near_vectors(
         F.col(vector_col).cast("array<double>").alias("vector"),
     )
     distinct = stage(spark, usable_vectors(rows), "distinct_vectors")
-    links = find_links(spark, distinct, min_cosine=min_cosine, passes=passes, reach=reach, seed=seed)
-    reached = connected_components(spark, links).withColumnRenamed("node", "vec_id")
-    grouped = distinct.join(reached, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id"))
-    linked = grouped.join(reached.select("vec_id"), "vec_id", "left_semi")
+    grouped = group_vectors(spark, distinct, min_cosine=min_cosine, passes=passes, missed=missed, reach=reach, seed=seed)
+    joined = grouped.where("vec_id != component").select("component").distinct()
+    linked = grouped.join(joined, "component", "left_semi")
     counts = grouped.join(count_links(linked, min_cosine), "vec_id", "left").select(
         F.struct("label", "vector").alias("same"),
         F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
