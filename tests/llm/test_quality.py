@@ -48,6 +48,22 @@ def test_limits_follow_the_group(spark):
     assert {r.doc_id for r in keep_good(docs, verdicts).collect()} == kept
 
 
+def test_unlike_sources_get_unlike_limits(spark):
+    """A share of symbols that is usual in code is junk among prose; code has its own junk further up."""
+    import random
+
+    rng = random.Random(4)
+
+    def text(symbols):
+        found = some_words(rng, 80)
+        return " ".join(w + "#" * (len(w) * symbols // 10) for w in found)
+
+    texts = [*[("prose", 0)] * 95, *[("prose", 4)] * 5, *[("code", 4)] * 95, *[("code", 40)] * 5]
+    docs = spark.createDataFrame([(i, text(n), "en", s, 0) for i, (s, n) in enumerate(texts)], SCHEMA)
+    rejected = {r["doc_id"] for r in rows_of(judge_quality(spark, docs)) if not r["kept"]}
+    assert rejected == {*range(95, 100), *range(195, 200)}
+
+
 def test_a_small_group_does_not_set_its_own_limits(spark):
     import random
 

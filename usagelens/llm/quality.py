@@ -1,10 +1,10 @@
 """Quality rules whose thresholds follow the corpus.
 
 Per document a few counts are taken in one pass over the text.  Quantile
-summaries of the resulting shares, merged per language and source, then say what
-is usual there, and a document is rejected when it lies far above it.  A source of
-tables or code thus gets other limits than one of prose, and no number has to be
-tuned per source.
+summaries of the resulting shares are merged per language and source.  Junk shows in
+them as a gap: most documents of a group lie close together, and the junk lies apart,
+further up.  The limit is the middle of that gap.  A source of tables or code thus gets
+other limits than one of prose, and a measure without a gap rejects nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from usagelens.llm.words import GAP, words
 from usagelens.session import stage
 
-#: Shares judged against their group, each with the distance above the usual that is always allowed.
+#: Shares judged against their group: what is counted, and out of how many.
 SHARES = {
-    "symbol_share": 0.02,
-    "dup_line_share": 0.4,
-    "repeat_share": 0.3,
-    "capital_share": 0.3,
+    "symbol_share": ("n_symbols", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
 }
+#: Junk is looked for above the median of a group, or the lower quartile of a whole language, where whole sources
+#: may lie beyond the gap.  It has to take up at least the last hundredths.
+_MEDIAN, _QUARTILE, _LAST = 50, 25, 97
 
 
 def _repeat_words(found: Column) -> Column:
@@ -70,37 +73,64 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def usual_limits(measures: DataFrame, spread: float = 6.0, accuracy: int = 1000, enough: int = 30) -> DataFrame:
-    """Per `lang` and `source` the largest share of each kind that still counts as usual.
+def _sure_share(count: str, of: str) -> Column:
+    """The share that is left after what chance may add: a single repeated line in a short text says nothing."""
+    n = F.col(count)
+    return F.greatest(F.lit(0.0), n - 2 * F.sqrt(n)) / F.greatest(F.col(of), F.lit(1))
 
-    The limit is the median, plus `spread` times the distance from the lower quartile
-    to the median, plus the fixed allowance of `SHARES`.  Only the lower half is
-    measured, so a group may hold almost half junk without raising its own limits.
 
-    A group of fewer than `enough` documents says little about what is usual, so the
-    rest of the weight goes to the limits of its language, and of the whole corpus if
-    the language is as small.
+def _gap_limit(quantiles: Column, first: int, least_gap: float, spread: float) -> Column:
+    """The middle of the first gap above the hundredth `first`, given all hundredths of a group; NULL without one.
+
+    A gap is at least a share `least_gap` of the group's whole width, and `spread` times as
+    wide as all that lies below it.
+    """
+    at = lambda k: F.get(quantiles, k)
+    steps = F.transform(F.sequence(F.lit(first), F.lit(_LAST)), lambda k: F.struct(at(k).alias("low"), at(k + 1).alias("high")))
+    lowest, width = at(F.lit(0)), at(F.lit(100)) - at(F.lit(0))
+    wide = lambda step: (
+        (step["high"] > step["low"])
+        & (step["high"] - step["low"] >= least_gap * width)
+        & (step["high"] - step["low"] > spread * (step["low"] - lowest))
+    )
+    gap = F.get(F.filter(steps, wide), F.lit(0))
+    return (gap["low"] + gap["high"]) / 2
+
+
+def usual_limits(
+    measures: DataFrame, least_gap: float = 0.1, spread: float = 2.0, accuracy: int = 1000, enough: int = 30
+) -> DataFrame:
+    """Per `lang` and `source` the largest share of each kind that still counts as usual, NULL for no limit.
+
+    A measure tells junk only if it does so in the whole language.  The limit is then
+    that of the group itself.  A group without a gap has the language's limit, unless
+    most of its documents lie beyond it.
+
+    A group of fewer than `enough` documents says little about what is usual, so it has
+    the limits of its language, and those of the whole corpus if the language is as small.
     """
-    quartiles = [F.percentile_approx(s, [0.25, 0.5], accuracy).alias(s) for s in SHARES]
-    limit = lambda s, slack: F.col(s)[1] + spread * (F.col(s)[1] - F.col(s)[0]) + slack
+    hundredths = [F.percentile_approx(s, [k / 100 for k in range(101)], accuracy).alias(s) for s in SHARES]
 
-    def limits(of: str, *keys: str) -> DataFrame:
-        return measures.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *quartiles).select(
+    def limits(of: str, first: int, *keys: str) -> DataFrame:
+        found = measures.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *hundredths)
+        return found.select(
             *keys,
-            F.least(F.lit(1.0), F.col("n") / enough).alias(f"{of}_weight"),
-            F.struct(*[limit(s, slack).alias(s) for s, slack in SHARES.items()]).alias(of),
+            (F.col("n") >= enough).alias(f"{of}_counts"),
+            F.struct(*[_gap_limit(F.col(s), first, least_gap, spread).alias(s) for s in SHARES]).alias(of),
+            F.struct(*[F.get(s, F.lit(_MEDIAN)).alias(s) for s in SHARES]).alias(f"{of}_median"),
         )
 
-    def blended(share: str) -> Column:
-        wider = F.col("language_weight") * F.col("language")[share] + (1 - F.col("language_weight")) * F.col("corpus")[share]
-        return F.col("group_weight") * F.col("group")[share] + (1 - F.col("group_weight")) * wider
+    def limit(share: str) -> Column:
+        wider = F.when(F.col("language_counts"), F.col("language")[share]).otherwise(F.col("corpus")[share])
+        own = F.coalesce(F.col("group")[share], F.when(F.col("group_median")[share] <= wider, wider))
+        return F.when(wider.isNotNull() & F.col("group_counts"), own).otherwise(wider)
 
-    language = limits("language", "lang").withColumnRenamed("lang", "_lang")
+    language = limits("language", _QUARTILE, "lang").withColumnRenamed("lang", "_lang")
     return (
-        limits("group", "lang", "source")
+        limits("group", _MEDIAN, "lang", "source")
         .join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("_lang")))
-        .crossJoin(F.broadcast(limits("corpus")))
-        .select("lang", "source", *[blended(s).alias(f"{s}_limit") for s in SHARES])
+        .crossJoin(F.broadcast(limits("corpus", _QUARTILE)))
+        .select("lang", "source", *[limit(s).alias(f"{s}_limit") for s in SHARES])
     )
 
 
@@ -110,7 +140,8 @@ def judge_quality(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    spread: float = 6.0,
+    least_gap: float = 0.1,
+    spread: float = 2.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -131,15 +162,11 @@ def judge_quality(
             F.col(text_col).alias("text"),
         )
     )
-    chars, lines, n = (F.greatest(F.col(c), F.lit(1)) for c in ("word_chars", "n_lines", "n_words"))
     measures = stage(
         spark,
         measured.select(
             "*",
-            (F.col("n_symbols") / chars).alias("symbol_share"),
-            (F.col("n_dup_lines") / lines).alias("dup_line_share"),
-            (F.col("n_repeat_words") / n).alias("repeat_share"),
-            (F.col("n_capitals") / chars).alias("capital_share"),
+            *[_sure_share(*counts).alias(share) for share, counts in SHARES.items()],
             ((F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
             .alias("base_failed"),
         ),
@@ -148,7 +175,7 @@ def judge_quality(
     group = F.struct(
         F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")), F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     )
-    limits = usual_limits(measures.where(~F.col("base_failed")), spread)
+    limits = usual_limits(measures.where(~F.col("base_failed")), least_gap, spread)
     judged = measures.withColumn("_group", group).join(
         limits.withColumn("_group", group).drop("lang", "source"), "_group", "left"
     )
