@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.llm.conftest import rows_of, some_words
-from usagelens.llm.wrappers import Part, extract_articles, page_tree
+from usagelens.llm.wrappers import Part, extract_articles, main_text, page_tree, template_marks
 
 SHELLS = {
     "semantic.example": (
@@ -44,6 +44,28 @@ def test_articles_come_back(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize(
+    "content, text",
+    [
+        ('<body class="has-sidebar"><article><p>a b</article>', "a b"),
+        ('<body id=header><div class="content no-sidebar"><p>a b</p></div><div class="left-sidebar">c</div>', "a b"),
+        ('<article class="post share-enabled"><p>a b</p><div class="share">c</div></article>', "a b"),
+        ('<article><svg class="x"/><p>a b</p><svg><text>c</text></svg><p>d</p></article>', "a b\n\nd"),
+        ("<header>site</header><article><header><h1>a</h1></header><p>b <math><mi>x</mi></math></p></article>", "a\n\nb x"),
+        ('<article><p>a <span class="ad">buy <span>now</span></span>b <i>c</i></p><p>d <span class=ad>e<p>f</article>', "a b c\n\nd e\n\nf"),
+    ],
+)
+def test_layout_names_and_odd_elements(content, text):
+    """Made-up pages whose names or elements only look like a sidebar, an advert or hidden content."""
+    assert main_text(content, template_marks(page_tree(content))) == text
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    content = "<html><body><h1>One headline</h1><div><p>and its text</p></div></body></html>"
+    table = spark.createDataFrame([(i, "http://copies.example/", content) for i in range(9)], "page_id long, url string, html string")
+    assert {r["text"] for r in rows_of(extract_articles(spark, table))} == {"One headline\n\nand its text"}
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_wrapper_stays_small_and_tells_optional_and_repeated_parts(first):
     contents = ["<div class=a><p>1<p>2</div><ul><li>x</ul>", "<div class=a><p>3</div>"]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from usagelens.session import stage
 
 #: Elements whose content is never shown, read up to their end tag.
-_HIDDEN = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "select", "option")
+_HIDDEN = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "select", "option")
 #: Elements that start and end a block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -50,9 +50,13 @@ _ASIDE_NAMES = frozenset(
     "promotion related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE = frozenset(["article", "main"])
+#: Elements that hold the article, whatever their names say.
+_FRAMES = _ARTICLE | {"html", "body"}
+#: Words that turn a name into a statement about the element: `no-sidebar` is no sidebar.
+_STATES = frozenset("no not has have is with without enabled disabled hide hidden show shown open closed active".split())
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(_HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(?P<hidden>" + "|".join(_HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -65,11 +69,20 @@ def _names(rest: str) -> list[str]:
     return [name for found in _NAMES.findall(rest) for value in found for name in value.lower().split()] if "=" in rest else []
 
 
+def _is_aside(names: list[str]) -> bool:
+    for name in names:
+        parts = _WORD.findall(name)
+        if not _ASIDE_NAMES.isdisjoint(parts) and _STATES.isdisjoint(parts):
+            return True
+    return False
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The blocks of `page` in order: the labels of the open elements, and the block's text.
 
     A label is an element with the names of its class, id and role, digits left out,
-    and starts with `-` if by its kind or names it is no part of an article.  White
+    and starts with `-` if by its kind or names it is no part of an article.  The header of
+    an article belongs to it.  Adverts and the like inside a line are left out.  White
     space in a block becomes one space; blocks without text are left out, but each
     element that opens is told with an empty text.
     """
@@ -77,6 +90,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     tags: list[str] = []
     text: list[str] = []
     at = 0
+    # An inline element that is left out: its tag, how many of its kind are open, and where its text begins.
+    muted, depth, kept = "", 0, 0
 
     def flush() -> Iterator[tuple[tuple[str, ...], str]]:
         if joined := " ".join(html.unescape("".join(text)).split()):
@@ -90,7 +105,15 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag == "br":
             text.append(" ")
         if tag not in _BLOCKS:
+            if muted == tag and tag:
+                depth += -1 if found["close"] else 1
+                if not depth:
+                    del text[kept:]
+                    muted = ""
+            elif tag and not muted and not found["close"] and tag not in _EMPTY and _is_aside(_names(found["rest"])):
+                muted, depth, kept = tag, 1, len(text)
             continue
+        muted = ""  # an inline element without an end is not trusted beyond its block
         yield from flush()
         if found["close"]:
             if tag in tags:
@@ -103,7 +126,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag in _EMPTY:
             continue
         names = _names(found["rest"])
-        aside = tag in _ASIDE or any(word in _ASIDE_NAMES for name in names for word in _WORD.findall(name))
+        own = tag == "header" and "article" in tags
+        aside = tag not in _FRAMES and ((tag in _ASIDE and not own) or _is_aside(names))
         tags.append(tag)
         path.append(("-" if aside else "") + ".".join([tag, *(_DIGITS.sub("", name) for name in names)]))
         yield tuple(path), ""
@@ -114,23 +138,27 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 class Part:
     """A part of a wrapper: an element, how often it was seen, and what stands in it."""
 
-    __slots__ = ("label", "seen", "optional", "repeated", "text", "parts")
+    __slots__ = ("label", "seen", "optional", "repeated", "text", "pages", "parts")
 
-    def __init__(self, label: str, seen: int = 1, optional=False, repeated=False, text: int | None = None, parts=()):
+    def __init__(
+        self, label: str, seen: int = 1, optional=False, repeated=False, text: int | None = None, pages=(0, 0), parts=()
+    ):
         self.label, self.seen, self.optional, self.repeated = label, seen, optional, repeated
+        self.pages = tuple(pages)  # smallest and largest checksum of the pages it stands on: equal if all are copies
         self.text = text  # checksum of a text that is always the same, -1 for a slot, None without text
         self.parts: list[Part] = list(parts)
 
     def dump(self) -> list:
-        return [self.label, self.seen, self.optional, self.repeated, self.text, [p.dump() for p in self.parts]]
+        return [self.label, self.seen, self.optional, self.repeated, self.text, self.pages, [p.dump() for p in self.parts]]
 
     @classmethod
     def load(cls, fields: list) -> Part:
-        return cls(*fields[:5], [cls.load(p) for p in fields[5]])
+        return cls(*fields[:6], [cls.load(p) for p in fields[6]])
 
     def merge(self, other: Part, siblings: bool = False) -> None:
         """Make this part match what it or `other` matches; `siblings` if both stand on one page."""
         self.seen = max(self.seen, other.seen) if siblings else self.seen + other.seen
+        self.pages = min(self.pages[0], other.pages[0]), max(self.pages[1], other.pages[1])
         self.optional |= other.optional
         self.repeated |= other.repeated or siblings
         if self.text != other.text:
@@ -172,7 +200,8 @@ def _align(left: list[Part], right: list[Part]) -> list[Part]:
 
 def page_tree(page: str) -> Part:
     """The page as a wrapper that matches only pages like it."""
-    root = Part("")
+    copy = (zlib.crc32(page.encode(errors="replace")),) * 2
+    root = Part("", pages=copy)
     open_parts: list[Part] = [root]
     for path, text in blocks(page):
         del open_parts[len(path) + (1 if text else 0) :]
@@ -181,7 +210,7 @@ def page_tree(page: str) -> Part:
             checksum = zlib.crc32(text.encode(errors="replace"))
             part.text = checksum if part.text is None else zlib.crc32(checksum.to_bytes(4, "little"), max(part.text, 0))
         else:
-            part = Part(path[-1])
+            part = Part(path[-1], pages=copy)
             open_parts[-1].parts.append(part)
             open_parts.append(part)
 
@@ -197,7 +226,8 @@ def page_tree(page: str) -> Part:
 def template_marks(wrapper: Part, least_pages: int = 5) -> dict[str, list[str]]:
     """What extraction needs of a wrapper: paths of `articles`, and of `fixed` texts outside them.
 
-    A text is fixed if it was the same on all of at least `least_pages` pages.  A host
+    A text is fixed if it was the same on all of at least `least_pages` pages that are not
+    just copies of one.  A host
     without an article element has its articles wherever text is not fixed.
     """
     articles: list[str] = []
@@ -211,7 +241,7 @@ def template_marks(wrapper: Part, least_pages: int = 5) -> dict[str, list[str]]:
             if inner.label.split(".")[0] in _ARTICLE:
                 articles.append(where)
                 continue
-            if inner.text not in (None, -1) and inner.seen >= least_pages:
+            if inner.text not in (None, -1) and inner.seen >= least_pages and inner.pages[0] != inner.pages[1]:
                 fixed.append(where)
             walk(inner, where)
 
