@@ -267,3 +267,12 @@ def test_append_events_function_uses_input_order(spark, tmp_path):
     assert got == sorted([("k1", 1, "{}"), (None, 3, "{}")], key=str)
     again = append_events(batch, path, "2026-11-02T12:00:00Z", batch_id="b2")
     assert [r["ext_id"] for r in again.collect()] == [None]
+
+
+def test_quarantine_parts_hold_every_event(spark, tables_dir, tmp_path):
+    reasons = PI.quarantine_invalid_events_job(spark, tables_dir, str(tmp_path / "out"))
+    parts = spark.read.parquet(str(tmp_path / "out"))
+    clean = parts.where("part = 'clean'")
+    assert parts.count() == spark.read.parquet(os.path.join(tables_dir, "usage_events.parquet")).count()
+    assert clean.where("size(violations) > 0").count() == 0
+    assert sum(r["rows"] for r in reasons.collect()) >= parts.count() - clean.count() > 0

@@ -196,12 +196,10 @@ def validate_events(ev: DataFrame) -> DataFrame:
     return ev.select("event_id", violations(ev).alias("violations")).where(F.size("violations") > 0)
 
 
-def split_valid(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, quarantined rows with their `violations`), from one scan each."""
+def tagged_valid(ev: DataFrame) -> DataFrame:
+    """Every row with its `violations`, and the `part` it belongs to: 'clean' or 'quarantine'."""
     tagged = ev.withColumn("violations", violations(ev))
-    clean = tagged.where(F.size("violations") == 0).drop("violations")
-    quarantined = tagged.where(F.size("violations") > 0)
-    return clean, quarantined
+    return tagged.withColumn("part", F.when(F.size("violations") == 0, "clean").otherwise("quarantine"))
 
 
 def violation_counts(quarantined: DataFrame) -> DataFrame:

@@ -182,12 +182,10 @@ def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_events_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean and quarantined stored events; return quarantined rows per reason."""
+    """Write stored events to `part=clean` and `part=quarantine`, in one pass; return quarantined rows per reason."""
     out = out_dir or run_dir(spark, "quarantine")
-    clean, quarantined = EV.split_valid(events(spark, tables_dir))
-    clean.write.parquet(f"{out}/clean")
-    quarantined.write.parquet(f"{out}/quarantine")
-    return EV.violation_counts(spark.read.parquet(f"{out}/quarantine"))
+    EV.tagged_valid(events(spark, tables_dir)).write.partitionBy("part").parquet(out)
+    return EV.violation_counts(spark.read.parquet(out).where("part = 'quarantine'"))
 
 
 def billing_backfill_events(spark: SparkSession, tables_dir: str, end: str = BACKFILL_END) -> DataFrame:
