@@ -77,3 +77,10 @@ def test_latency_written_as_a_decimal_counts(spark):
     ev = spark.createDataFrame([event(meta=m) for m in metas], EVENT_SCHEMA)
     got = spark_rows(R.latency_stats(ev, period="all"))
     assert got == [("2026-10-05", 3, 1010, 1500, 1500, 1500)]
+
+
+def test_task_stats_reads_the_events_once(spark):
+    ev = P.events(spark, os.path.join(data_root(), FOLDERS[0]))
+    plan = R.task_counts(ev)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "usage_events" not in R.task_stats(ev)._jdf.queryExecution().executedPlan().toString()

@@ -32,16 +32,18 @@ def _rank(percent: int, n: Column, fractional: bool) -> Column:
 
 
 def rank_percentiles(df: DataFrame, keys: list[str], value: str, ps: tuple[int, ...] = (50, 95),
-                     fractional: bool = False) -> DataFrame:
+                     fractional: bool = False, times: str | None = None) -> DataFrame:
     """Per group of `keys`: `n`, `total`, `max` and `p<P>` for each percent P.
 
     p<P> is the sorted value at index (P * (n - 1)) div 100, or at
     floor(P/100 * (n - 1)) in double arithmetic when `fractional`.  Repeated
     values count each time; NULL values are ignored.  Groups keep NULL keys.
+    With `times`, a row stands for as many values as that column says.
     """
     keys = list(keys)
-    v = df.select(*keys, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    counts = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    often = F.col(times) if times else F.lit(1)
+    v = df.select(*keys, F.col(value).cast("long").alias("_v"), often.alias("_n")).where(F.col("_v").isNotNull())
+    counts = v.groupBy(*keys, "_v").agg(F.sum("_n").alias("_c"))
     buckets = counts.groupBy(*keys, F.shiftright("_v", COARSE_BITS).alias("_k")).agg(
         F.sum("_c").alias("_bc"),
         F.sum(F.col("_v") * F.col("_c")).alias("_bs"),

@@ -26,6 +26,7 @@ from usagelens.functions.time import day_bucket
 from usagelens.operators.filters import filter_period
 from usagelens.operators.percentiles import rank_percentiles
 from usagelens.schema import COUNTERS
+from usagelens.session import stage
 
 USAGE_GROUPS = ("day", "user", "project", "task_id", "tool", "source", "event")
 TOKEN_GROUPS = ("day", "model", "source", "user", "project", "task_id")
@@ -466,27 +467,89 @@ def task_latency(ev: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
     )
 
 
+#: What the drill-down counts events by, next to their task.
+_TASK_SETS = {
+    "kind": ("event", "model"),
+    "tool": ("event", "tool"),
+    "session": ("session_id",),
+    "day": ("day",),
+    "latency": ("event", "latency_ms"),
+}
+
+
+def task_counts(ev: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
+    """Events per task and, each on its own, kind and model, tool, session, day and latency, from one pass.
+
+    `counted` names the key of `_TASK_SETS` that a row belongs to.  The rows hold the
+    number of events, the token counters and the first and last time.
+    """
+    rows = _task_rows(ev, tasks).select(
+        "task_id", "event", "model", "tool", "session_id", day_bucket("ts").alias("day"), latency_ms().alias("latency_ms"),
+        "ts", "tokens_in", "tokens_out", "cache_read", "cache_write",
+    )
+    columns = ["task_id", "event", "model", "tool", "session_id", "day", "latency_ms"]
+    sets = [["task_id", *own] for own in _TASK_SETS.values()]
+    absent = lambda own: sum(1 << (len(columns) - 1 - k) for k, c in enumerate(columns) if c not in ("task_id", *own))
+    counted = F.lit(None).cast("string")
+    for name, own in _TASK_SETS.items():
+        counted = F.when(F.col("_set") == absent(own), name).otherwise(counted)
+    return (
+        rows.groupingSets([[F.col(c) for c in own] for own in sets], *columns)
+        .agg(
+            F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n"),
+            *[F.sum(c).alias(c) for c in ("tokens_in", "tokens_out", "cache_read", "cache_write")],
+            F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        )
+        .withColumn("counted", counted)
+        .drop("_set")
+    )
+
+
+def _summary_of(counts: DataFrame) -> DataFrame:
+    """`task_summary` of the tasks in `task_counts`."""
+    of = lambda name, value: F.when(F.col("counted") == name, value)
+    events = lambda kind: F.coalesce(F.sum(of("kind", F.when(F.col("event") == kind, F.col("n")))), F.lit(0))
+    return counts.groupBy("task_id").agg(
+        F.count(of("session", F.col("session_id"))).alias("sessions"),
+        events("message").alias("messages"), events("tool_use").alias("tool_uses"), events("error").alias("errors"),
+        *[F.sum(of("kind", F.col(c))).alias(c) for c in ("tokens_in", "tokens_out", "cache_read", "cache_write")],
+        F.sum(of("kind", total_tokens())).alias("tokens_total"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.count(of("day", F.col("day"))).alias("days_active"),
+    )
+
+
 def task_stats(ev: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
     """The whole drill-down, one nested row per task.
 
     Totals and latency as in `task_summary` and `task_latency`; `models` and
     `top_tools` as ordered lists; `error_pct` = errors * 100 / tool_uses to one
-    place (0 without uses); `has_data` when the task has a message.  The four
-    parts are per-task aggregates joined on `task_id`.
+    place (0 without uses); `has_data` when the task has a message.  The events are
+    read once, for `task_counts`, which are staged as all parts come from them.
     """
-    summary = task_summary(ev, tasks)
-    latency = task_latency(ev, tasks)
-    model_entry = F.struct(F.col("model").alias("model"), F.col("messages").alias("messages"),
-                           F.col("tokens").alias("tokens"))
-    models = task_by_model(ev, tasks).groupBy("task_id").agg(
-        F.array_sort(F.collect_list(F.struct(
-            (-F.col("tokens")).alias("k"), F.col("model").alias("m"), model_entry.alias("e")
-        ))).alias("_models")
+    counts = stage(ev.sparkSession, task_counts(ev, tasks), "task_counts")
+    of = lambda name: counts.where(F.col("counted") == name)
+    summary = _summary_of(counts)
+    if tasks is not None:
+        summary = tasks.select("task_id").distinct().join(summary, "task_id", "left").fillna(0, ["sessions", "days_active"])
+    stats = rank_percentiles(of("latency").where("event = 'message'"), ["task_id"], "latency_ms", (50, 95), True, times="n")
+    latency = stats.select(
+        "task_id", F.col("p50").alias("p50_ms"), F.col("p95").alias("p95_ms"),
+        round_mean_half_up(F.col("total"), F.col("n")).alias("avg_ms"),
+    )
+    model_entry = F.struct("model", F.col("n").alias("messages"), total_tokens().alias("tokens"))
+    models = of("kind").where("event = 'message'").groupBy("task_id").agg(
+        F.array_sort(F.collect_list(F.struct((-total_tokens()).alias("k"), F.col("model").alias("m"), model_entry.alias("e"))))
+        .alias("_models")
     ).select("task_id", F.transform("_models", lambda x: x["e"]).alias("models"))
-    tool_entry = F.struct(F.col("tool").alias("tool"), F.col("uses").alias("uses"))
-    tools = task_top_tools(ev, tasks).groupBy("task_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), tool_entry.alias("e")))).alias("_tools")
-    ).select("task_id", F.transform("_tools", lambda x: x["e"]).alias("top_tools"))
+    rank = F.row_number().over(Window.partitionBy("task_id").orderBy(F.desc("n"), F.asc("tool")))
+    tool_entry = F.struct("tool", F.col("n").alias("uses"))
+    tools = (
+        of("tool").where("event = 'tool_use' AND tool IS NOT NULL").withColumn("rank", rank)
+        .where(F.col("rank") <= TASK_TOP_TOOLS).groupBy("task_id")
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), tool_entry.alias("e")))).alias("_tools"))
+        .select("task_id", F.transform("_tools", lambda x: x["e"]).alias("top_tools"))
+    )
 
     error_pct = F.when(
         F.col("tool_uses") > 0, round_half_up_double(ratio(F.col("errors") * 100, F.col("tool_uses")), 1)
