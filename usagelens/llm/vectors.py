@@ -196,7 +196,7 @@ def near_vectors(
     vectors: DataFrame,
     *,
     min_cosine: float = 0.98,
-    passes: int = 16,
+    passes: int = 8,
     missed: float = 0.005,
     reach: int = 48,
     seed: int = 11,
