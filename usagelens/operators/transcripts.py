@@ -37,7 +37,7 @@ def _text(path: str) -> Column:
     return F.when(F.schema_of_variant(_get(path, "variant")) == "STRING", _get(path))
 
 
-def _chunked(fields: DataFrame) -> DataFrame:
+def chunked(fields: DataFrame) -> DataFrame:
     """Distinct lines, co-partitioned by (transcript_id, chunk) for the windows below.
 
     Copies of a re-landed line have equal fields, so any one of them is kept.
@@ -73,7 +73,7 @@ def line_facts(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
     When earlier lines were read before, `known` holds their `last_marks`.
     """
     fields = lines if "ts_text" in lines.columns else line_fields(lines)
-    return _with_latency(_chunked(fields), known)
+    return _with_latency(chunked(fields), known)
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
@@ -127,6 +127,7 @@ def _event_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
         _get("$.message.usage.server_tool_use.web_search_requests", "bigint").alias("u_web_search"),
         _get("$.message.usage.server_tool_use.web_fetch_requests", "bigint").alias("u_web_fetch"),
         _get("$.message.content", "array<variant>").isNotNull().alias("content_is_array"),
+        _text("$.message.content").isNotNull().alias("content_is_text"),
         F.transform(
             F.coalesce(_get("$.message.content", "array<variant>"), F.array().cast("array<variant>")),
             lambda b: F.struct(
@@ -141,11 +142,14 @@ def _event_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _with_latency(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    mark = _mark()
-    chunk_last = facts.groupBy("transcript_id", "chunk").agg(F.max(mark).alias("chunk_mark"))
+def carry_forward(rows: DataFrame, mark: Column, name: str, known: DataFrame | None = None) -> DataFrame:
+    """`rows` (from `chunked`) with `name`: the last non-null `mark` on an earlier line of the transcript.
+
+    `known` gives marks (`transcript_id`, `mark`) from before all of these lines.
+    """
+    chunk_last = rows.groupBy("transcript_id", "chunk").agg(F.max(mark).alias("chunk_mark"))
     if known is not None:
-        before = F.lit(-1).cast(facts.schema["chunk"].dataType)
+        before = F.lit(-1).cast(rows.schema["chunk"].dataType)
         chunk_last = chunk_last.unionByName(known.select("transcript_id", before.alias("chunk"), F.col("mark").alias("chunk_mark")))
     earlier_chunks = Window.partitionBy("transcript_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
@@ -158,9 +162,13 @@ def _with_latency(facts: DataFrame, known: DataFrame | None = None) -> DataFrame
     earlier_lines = Window.partitionBy("transcript_id", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    prev = F.coalesce(F.last(mark, ignorenulls=True).over(earlier_lines), F.col("carry"))
-    joined = facts.join(carry, ["transcript_id", "chunk"], "left").withColumn("prev", prev)
-    return joined.withColumn("latency_ms", _latency(F.col("ts"), F.col("prev.ts"))).drop("prev", "carry")
+    last = F.coalesce(F.last(mark, ignorenulls=True).over(earlier_lines), F.col("carry"))
+    return rows.join(carry, ["transcript_id", "chunk"], "left").withColumn(name, last).drop("carry")
+
+
+def _with_latency(facts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    carried = carry_forward(facts, _mark(), "prev", known)
+    return carried.withColumn("latency_ms", _latency(F.col("ts"), F.col("prev.ts"))).drop("prev")
 
 
 def _project(cwd: Column) -> Column:
@@ -168,7 +176,8 @@ def _project(cwd: Column) -> Column:
     return F.when(F.length(cwd) > 0, F.regexp_extract(cwd, r"([^/]*)/*$", 1))
 
 
-def _is_message() -> Column:
+def is_message() -> Column:
+    """Whether a line of `line_fields` is an assistant message with usage."""
     return (F.col("role") == "assistant") & F.col("has_usage")
 
 
@@ -187,7 +196,7 @@ def turn_latency(facts: DataFrame) -> DataFrame:
 def transcript_messages(facts: DataFrame) -> DataFrame:
     """One message row per assistant line that carries a usage object (even empty)."""
     tools = _tool_blocks()
-    return facts.where(_is_message()).select(
+    return facts.where(is_message()).select(
         "transcript_id", "line_no", "ts",
         F.coalesce(F.col("session_id_raw"), F.lit("unknown")).alias("session_id"),
         F.col("uuid").alias("ext_id"),
@@ -213,7 +222,7 @@ def transcript_messages(facts: DataFrame) -> DataFrame:
 
 def transcript_tool_uses(facts: DataFrame) -> DataFrame:
     """One tool_use row per tool block of every line that yields a message."""
-    return facts.where(_is_message()).select(
+    return facts.where(is_message()).select(
         "transcript_id", "line_no", "ts", "model", "uuid", "session_id_raw", "cwd", "git_branch",
         F.posexplode(_tool_blocks()).alias("tool_index", "block"),
     ).select(
@@ -257,7 +266,7 @@ def repeated_usage(fields: DataFrame) -> DataFrame:
     messages of their own.  `excess` is what counting every line adds.
     """
     counters = {"tokens_in": "u_in", "tokens_out": "u_out", "cache_read": "u_cache_read", "cache_write": "u_cache_write"}
-    lines = fields.where(_is_message()).select(
+    lines = fields.where(is_message()).select(
         "transcript_id", "line_no", "model", "message_id",
         *[F.coalesce(c, F.lit(0)).alias(name) for name, c in counters.items()],
     ).dropDuplicates(["transcript_id", "line_no"])
@@ -303,7 +312,7 @@ def transcript_events(facts: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     null_str = F.lit(None).cast("string")
     tools = _tool_blocks()
-    is_message = _is_message()
+    counts = is_message()
 
     def event(kind, tool, model, counters, ext_id, meta, sub) -> Column:
         return F.struct(
@@ -349,10 +358,10 @@ def transcript_events(facts: DataFrame) -> DataFrame:
             [F.coalesce(F.col(c), zero) for c in ("u_in", "u_out", "u_cache_read", "u_cache_write")],
             F.col("uuid"), message_meta, F.lit(-1),
         )),
-        lambda e: is_message,
+        lambda e: counts,
     )
     tool_uses = F.transform(
-        F.filter(F.col("blocks"), lambda b: (b["type"] == "tool_use") & is_message),
+        F.filter(F.col("blocks"), lambda b: (b["type"] == "tool_use") & counts),
         lambda b, i: event(
             "tool_use", b["name"], F.col("model"), [zero] * 4,
             F.concat(uuid_text, F.lit(":t"), i.cast("string")), F.lit("{}"), i,
@@ -372,6 +381,6 @@ def transcript_events(facts: DataFrame) -> DataFrame:
             x["i"],
         ),
     )
-    return facts.where(is_message | (F.col("role") == "user")).select(
+    return facts.where(counts | (F.col("role") == "user")).select(
         F.inline(F.concat(message, tool_uses, errors))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from usagelens.functions.tasks import DEFAULT_TASK_PATTERN
 from usagelens.operators import tasks as TK
 from usagelens.operators import transcripts as TR
+from usagelens.operators import turns as TU
 from usagelens.operators.users import with_session_user
 from usagelens.session import configure, stage
 from usagelens.sources.tables import read_hook_table, read_session_user_table, read_transcript_lines, table_path
@@ -116,6 +117,17 @@ def repeated_usage_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.repeated_usage(TR.line_fields(lines(spark, tables_dir)))
 
 
+def tool_reliability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each tool's calls fail and how long they take, by matching calls with their results."""
+    return TU.tool_reliability(stage(spark, TU.tool_calls(lines(spark, tables_dir)), "tool_calls"))
+
+
+def usage_per_prompt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages, tool uses, errors and tokens that each prompt caused."""
+    parts = stage(spark, TU.turn_parts(TR.line_fields(lines(spark, tables_dir))), "turn_parts")
+    return TU.usage_per_prompt(parts)
+
+
 def attribute_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's task: its collecting session's task at collection time, else its branch's."""
     return attributed_facts(spark, tables_dir).select(
