@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from usagelens.functions.tasks import DEFAULT_TASK_PATTERN, extract_task_id
 from usagelens.functions.time import epoch_millis, epoch_millis_to_ts, iso_instant
@@ -142,6 +143,7 @@ def usage_messages(rows: DataFrame) -> DataFrame:
         "kind",
         "is_headless",
         "pulled_at",
+        "conversation_id",
     )
 
 
@@ -187,8 +189,8 @@ def _daily_ts() -> Column:
     return F.coalesce(from_date, from_day)
 
 
-def productivity_events(rows: DataFrame) -> DataFrame:
-    """Flattened daily rows as productivity fields keyed by user and day."""
+def productivity_events(rows: DataFrame, missing: int | None = 0) -> DataFrame:
+    """Flattened daily rows as productivity fields keyed by user and day; `missing` stands for counters without a value."""
     return rows.select(
         "pull_id", "position",
         F.concat(F.lit("cursor-daily:"), _undefined(F.col("user_id")), F.lit(":"), _undefined(F.col("day"))).alias(
@@ -199,13 +201,41 @@ def productivity_events(rows: DataFrame) -> DataFrame:
         F.col("most_used_model").alias("model"),
         "email", "day",
         *[
-            F.coalesce(F.col(_SNAKE[field]), F.lit(0).cast("long")).alias(name)
+            F.coalesce(F.col(_SNAKE[field]), F.lit(missing).cast("long")).alias(name)
             for field, name, _ in DAILY_COUNTERS
         ],
         "pulled_at",
     )
 
 
+def final_productivity(rows: DataFrame) -> DataFrame:
+    """One row per user and day with its final totals, from the flattened daily rows of all pulls.
+
+    Each field keeps the last value that arrived, so a later pull that lacks one erases
+    nothing.  `first_lines_added` is the total of the day's first pull.
+    """
+    order = F.struct("pulled_at", "pull_id", "position")
+    last = ["session_id", "ts", "day", "pulled_at", "pull_id", "position"]
+    counters = [name for _, name, _ in DAILY_COUNTERS]
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), order))
+
+    zero = F.lit(0).cast("long")
+    return (
+        productivity_events(rows, missing=None)
+        .groupBy("ext_id")
+        .agg(
+            F.max_by(F.struct(*last), order).alias("last"),
+            latest("model").alias("model"),
+            latest("email").alias("email"),
+            *[F.coalesce(latest(name), zero).alias(name) for name in counters],
+            F.min_by(F.coalesce("lines_added", zero), order).alias("first_lines_added"),
+        )
+        .select("ext_id", "last.*", "model", "email", *counters, "first_lines_added")
+    )
+
+
 def productivity_stored_events(prod: DataFrame, real_users: bool = False) -> DataFrame:
     """Productivity rows in the stored event shape, with their arrival order in `_order`.
 
@@ -251,7 +281,7 @@ def stop_events(payloads: DataFrame, pattern: str = DEFAULT_TASK_PATTERN) -> Dat
         F.when(has_root, F.substring_index(root, "/", -1)).alias("project"),
         F.when(has_root, extract_task_id(F.col("branch"), pattern)).alias("task_id"),
         "model", "status", "generation_id",
-        "received_at", "user_email",
+        "received_at", "conversation_id", "user_email",
     )
 
 
@@ -272,3 +302,67 @@ def stop_stored_events(stops: DataFrame, real_users: bool = False) -> DataFrame:
         F.struct(F.col("received_at").alias("pulled_at"), F.col("seq").alias("id"),
                  F.lit(0).alias("position")).alias("_order"),
     )
+
+
+# --- billed usage by task ----------------------------------------------------
+
+#: How long after billed usage the turn that caused it may end.
+TURN_MINUTES = 30
+
+
+def _turn_keys(rows: DataFrame, *columns) -> DataFrame:
+    """`rows` once per non-empty conversation (rank 0) and user (rank 1) they name."""
+    keys = F.array(F.struct(F.lit(0).alias("rank"), F.col("conversation_id").alias("key")),
+                   F.struct(F.lit(1).alias("rank"), F.col("user_key").alias("key")))
+    return rows.select(*columns, F.inline(F.filter(keys, lambda k: F.length(k["key"]) > 0)))
+
+
+def usage_turns(messages: DataFrame, stops: DataFrame) -> DataFrame:
+    """The end of turn that covers each billed message: `ext_id` and `turn` (`rank`, `ts`, `seq`, `task_id`).
+
+    A turn covers what was billed up to `TURN_MINUTES` before its end in the same
+    conversation, or else by the same user; the earliest such end counts, then the
+    smallest `seq`.  Messages without a covering turn have no row.
+
+    Messages and turn ends meet per key and half hour, each end also in the half hour
+    before its own, so that no task sees more of a busy user than one hour.
+    """
+    width = TURN_MINUTES * 60
+    span = F.floor(F.unix_seconds("ts") / width)
+    billed = _turn_keys(
+        messages.where(F.col("ts").isNotNull()).withColumn("user_key", F.col("cursor_email")),
+        "ext_id", "ts", span.alias("span"), F.lit(None).cast("struct<ts: timestamp, seq: bigint, task_id: string>").alias("end"),
+    )
+    ends = _turn_keys(
+        stops.withColumn("user_key", F.col("user_email")),
+        F.lit(None).cast("string").alias("ext_id"), "ts",
+        F.explode(F.array(span, span - 1)).alias("span"), F.struct("ts", "seq", "task_id").alias("end"),
+    )
+    # Backwards in time, ends before messages of the same instant: the last end seen is the next to come.
+    backwards = Window.partitionBy("rank", "key", "span").orderBy(
+        F.col("ts").desc(), F.col("ext_id").isNotNull(), F.col("end.seq").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = billed.unionByName(ends).withColumn("next", F.last("end", ignorenulls=True).over(backwards))
+    covered = met.where(
+        F.col("ext_id").isNotNull() & (F.col("next.ts") <= F.col("ts") + F.expr(f"INTERVAL {TURN_MINUTES} MINUTES"))
+    )
+    return covered.groupBy("ext_id").agg(F.min(F.struct("rank", "next.ts", "next.seq", "next.task_id")).alias("turn"))
+
+
+def editor_task_cost(messages: DataFrame, stops: DataFrame) -> DataFrame:
+    """Billed messages, tokens and cost per task of the turn that covers them; `uncovered` messages have no task.
+
+    `messages` are distinct `usage_messages`, `stops` are `stop_events`.
+    """
+    tokens = F.col("tokens_in") + F.col("tokens_out") + F.col("cache_read") + F.col("cache_write")
+    cost = F.sum(F.coalesce("cost_usd", F.lit(0).cast(COST_TYPE)))
+    return (
+        messages.join(usage_turns(messages, stops), "ext_id", "left")
+        .groupBy(F.col("turn.task_id").alias("task_id"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("turn").isNull()).alias("uncovered"),
+            F.sum(tokens).alias("tokens"),
+            F.round(cost, 4).cast("decimal(28,4)").alias("cost_usd"),
+        )
+    )

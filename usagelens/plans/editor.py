@@ -12,7 +12,7 @@ from usagelens.operators.events import first_arrivals
 from usagelens.operators.filters import as_instant
 from usagelens.operators.tasks import read_hook_payloads
 from usagelens.plans.transcripts import landed_payloads
-from usagelens.session import configure
+from usagelens.session import configure, stage
 from usagelens.sources.tables import read_daily_page_table, read_usage_page_table, table_path
 
 # End of the billing backfill window; it starts thirty days earlier, both ends inclusive.
@@ -74,10 +74,21 @@ def filter_usage_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing messages with repeated pulls collapsed to the first arrival per key."""
+    return distinct_messages(spark, tables_dir).select(*_MESSAGE_COLUMNS)
+
+
+def distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fields of the billing messages, the first arrival of each key."""
     msgs = ED.usage_messages(usage_rows(spark, tables_dir)).withColumn(
         "_order", F.struct("pulled_at", "page_id", "position")
     ).withColumn("source", F.lit("cursor"))
-    return first_arrivals(msgs).select(*_MESSAGE_COLUMNS)
+    return first_arrivals(msgs)
+
+
+def editor_task_cost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed tokens and cost of the editor per task that people were working on."""
+    messages = stage(spark, distinct_messages(spark, tables_dir), "billed_messages")
+    return ED.editor_task_cost(messages, ED.stop_events(stop_payloads(spark, tables_dir)))
 
 
 def read_daily_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +108,7 @@ def stop_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every end-of-turn payload as a stop event's fields."""
-    return ED.stop_events(stop_payloads(spark, tables_dir)).drop("received_at", "user_email")
+    return ED.stop_events(stop_payloads(spark, tables_dir)).drop("received_at", "conversation_id", "user_email")
 
 
 # DuckDB statements of the same jobs, over the landed tables registered as views.

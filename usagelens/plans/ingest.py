@@ -9,6 +9,7 @@ read back from storage.  The writer's clock is `INGEST_NOW` unless given.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from usagelens.operators import editor as ED
 from usagelens.operators import events as EV
 from usagelens.operators import reports as R
 from usagelens.operators import transcripts as TR
+from usagelens.operators.tasks import read_hook_payloads
 from usagelens.plans.editor import (
     EPOCH_MS_SQL,
     BILLING_MESSAGES_SQL,
@@ -34,6 +36,7 @@ from usagelens.plans.transcripts import attributed_events, facts
 from usagelens.schema import EVENT_COLUMNS
 from usagelens.session import configure, run_dir, stage, staging
 from usagelens.sources.event_table import EventTable
+from usagelens.sources.json_feeds import FEEDS, read_json_feed, records, unreadable
 from usagelens.sources.latest import LatestRows
 from usagelens.sources.tables import read_usage_page_table, table_path
 from usagelens.sources.transcripts import read_lines_from, read_transcript_files, transcript_files
@@ -212,6 +215,25 @@ def ingest_daily_productivity_job(spark: SparkSession, tables_dir: str, table: E
     return table.append(daily_events(spark, tables_dir), INGEST_NOW)
 
 
+def restate_productivity_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None) -> DataFrame:
+    """Replace stored productivity, which froze at a day's first pull, by the day's final totals; return them.
+
+    `replaced` tells whether the table held that user's day before.  Other rows stay as
+    they are, and another run changes nothing.
+    """
+    table = table or event_table(spark, tables_dir)
+    stored = table.read()
+    days = ED.final_productivity(daily_rows(spark, tables_dir))
+    known = stored.where("source = 'cursor' AND ext_id IS NOT NULL").select("ext_id", F.lit(True).alias("replaced"))
+    final = stage(
+        spark, days.join(known.distinct(), "ext_id", "left").fillna(False, ["replaced"]), "final_productivity"
+    )
+    restated = EV.as_events(EV.with_event_defaults(ED.productivity_stored_events(final), INGEST_NOW))
+    others = stored.join(restated.select("source", "ext_id"), ["source", "ext_id"], "left_anti")
+    table.replace(EV.as_events(others).unionByName(restated))
+    return final.drop("pulled_at", "pull_id", "position")
+
+
 def backfill_editor_usage_job(spark: SparkSession, tables_dir: str, table: EventTable | None = None,
                               end: str = BACKFILL_END) -> DataFrame:
     """Append thirty days of billing and daily productivity; report read and written keys per feed."""
@@ -230,6 +252,29 @@ def backfill_editor_usage_job(spark: SparkSession, tables_dir: str, table: Event
     return spark.createDataFrame(report, "feed string, read bigint, written bigint")
 
 
+def ingest_raw_json_job(spark: SparkSession, delivery_dir: str, table: EventTable | None = None) -> DataFrame:
+    """Append the new events of the editor's raw JSON files; return the rows written.
+
+    See `usagelens.sources.json_feeds` for the folder.  Files that can't be read are left
+    out and listed, with their feed, in `set_aside` next to the table, under the append's
+    batch id; once delivered whole, another run picks them up.
+    """
+    configure(spark)
+    table = table or EventTable(spark, run_dir(spark, "events"))
+    batch_id = uuid.uuid4().hex
+    with staging(spark):
+        found = {feed: stage(spark, read_json_feed(spark, delivery_dir, feed), feed) for feed in FEEDS}
+        aside = [unreadable(rows).withColumn("feed", F.lit(feed)) for feed, rows in found.items()]
+        reduce(DataFrame.unionByName, aside).write.parquet(f"{table.path}/set_aside/batch_id={batch_id}")
+        stops = read_hook_payloads(records(found["hook_payloads"]).where("kind = 'stop'"))
+        batch = [
+            ED.usage_message_events(ED.usage_messages(ED.read_usage_pages(records(found["usage_pages"])))),
+            ED.productivity_stored_events(ED.productivity_events(ED.read_daily_pages(records(found["daily_pages"])))),
+            ED.stop_stored_events(ED.stop_events(stops)),
+        ]
+        return table.append(reduce(DataFrame.unionByName, batch), INGEST_NOW, batch_id)
+
+
 def stop_payload_events(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_TASK_PATTERN,
                         real_users: bool = False) -> DataFrame:
     """Stored-shape stop events of every distinct end-of-turn payload."""
