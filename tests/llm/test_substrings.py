@@ -30,6 +30,7 @@ def left_over(texts: dict[int, str | None], width: int) -> dict[int, tuple[int,
 def test_passages_and_copies(spark, documents, monkeypatch, group_bytes):
     """Also with many small groups, so that equal windows meet across them."""
     monkeypatch.setattr(substrings, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(substrings, "SHARE_BYTES", 3 * group_bytes)
     rng = random.Random(2)
     passage = some_words(rng, 60)
     extra = []
@@ -46,6 +47,19 @@ def test_passages_and_copies(spark, documents, monkeypatch, group_bytes):
     assert {r["doc_id"]: r["n_words"] for r in got} == {d: len((t or "").encode().split()) for d, t in texts.items()}
 
 
+@pytest.mark.parametrize("group_bytes", [500, 8 << 20])
+def test_repeated_and_missing_ids(spark, monkeypatch, group_bytes):
+    """Of rows that share an id, or have none, the first copy of a passage stays; a row with an id goes before one without."""
+    monkeypatch.setattr(substrings, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(substrings, "SHARE_BYTES", group_bytes)
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(some_words(rng, 30)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, b + " " + c), (None, d), (None, d), (None, a), (None, None), (3, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in rows_of(remove_repeats(spark, docs)))
+    assert got == [(0, 0, 0), (0, 30, 0), (0, 30, 30), (0, 30, 30), (1, 30, 0), (1, 30, 30), (2, 30, 0), (2, 60, 30), (3, 30, 30)]
+
+
 def test_numbers_survive_squeezing():
     for dtype in ("u8", "i8", "u4"):
         values = np.random.default_rng(1).integers(0, 1 << 31, 1000).astype(dtype)

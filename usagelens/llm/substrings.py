@@ -9,8 +9,9 @@ that do not without moving the others:
 2. The partial sketches are merged, each task summing one range of cells.  Cells with
    a total of two or more go back to the groups that touched them.  A sketch can only
    overestimate, so every repeated window lies in such a cell.
-3. The groups send exact digests of just those windows.  Equal digests meet in one
-   task, and all but the earliest are reported back as repeats.
+3. Each group compares exact digests of just those windows and sends the earliest copy
+   of each, so even a passage in every document is sent once a group.  Equal digests
+   meet in one task, and all but the earliest are reported back as repeats.
 4. The groups cut the repeats out of their texts.
 
 The sketch has many cells per window at any size of the corpus, but it is never held
@@ -24,12 +25,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text in a group of documents.
 GROUP_BYTES = 8 << 20
+#: Bytes of text whose windows one merging task compares.
+SHARE_BYTES = 4 * GROUP_BYTES
 #: Cells of the sketch for each byte of text: some hundred for each window.
 CELLS_PER_BYTE = 16
 
@@ -98,6 +102,11 @@ def _column(table: pa.Table, name: str) -> list:
     return table.column(name).to_pylist()
 
 
+def _in_order(texts: pa.Table) -> pa.Table:
+    """The documents of a group in corpus order; rows that tie are equal, so any run gives the same order."""
+    return texts.sort_by([("place", "ascending"), ("text", "ascending")])
+
+
 def _table(rows: list[tuple]) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(_FIELDS)
     return pa.table([pa.array(c, t) for c, (_, t) in zip(columns, _FIELDS)], names=[n for n, _ in _FIELDS])
@@ -123,14 +132,19 @@ def remove_repeats(
     Returns `doc_id`, `n_words`, `n_removed` and `text`: the words left, joined by
     single spaces.  Earlier means in a document with a smaller `doc_id`, or before in
     the same one; windows are judged on the input, not on what is left of it.  Null
-    and empty texts have no words, and texts shorter than `width` lose none.  `doc_id`
-    must be unique and not null.
+    and empty texts have no words, and texts shorter than `width` lose none.  Rows that
+    repeat a `doc_id` are documents of their own, in the order of their texts; those
+    without one come last, in an order that only depends on their texts.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
     bits = min(63, max(16, math.ceil(math.log2(size * CELLS_PER_BYTE + 1))))
+    shares = max(1, math.ceil(size / SHARE_BYTES))
+    last = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    place = F.coalesce(F.col(id_col).cast("long"), last)
     dealt = docs.select(
-        F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("part"),
+        F.pmod(F.xxhash64(place), F.lit(groups)).cast("int").alias("part"),
+        place.alias("place"),
         F.col(id_col).cast("long").alias("doc_id"),
         F.col(text_col).alias("text"),
     )
@@ -140,7 +154,7 @@ def remove_repeats(
         found = [window_cells(Text(t), width, bits) for t in _column(table, "text")]
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
         part, rows = table.column("part")[0].as_py(), []
-        for share, at in _shares(cells, groups, bits):
+        for share, at in _shares(cells, shares, bits):
             own = cells[at]
             rows.append((part, share, squeeze(np.diff(own, prepend=np.uint64(0))), None, np.packbits(counts[at] > 1).tobytes()))
         return _table(rows)
@@ -164,65 +178,72 @@ def remove_repeats(
         if not texts.num_rows or not sketches.num_rows:
             return _table([])
         repeated = np.sort(np.concatenate([np.cumsum(unsqueeze(c, "u8"), dtype="u8") for c in _column(sketches, "cells")]))
-        digests, ids, starts = [], [], []
-        for doc_id, content in zip(_column(texts, "doc_id"), _column(texts, "text")):
+        digests, places, starts, before = [], [], [], 0
+        texts = _in_order(texts)
+        for place, content in zip(_column(texts, "place"), _column(texts, "text")):
             text = Text(content)
             cells = window_cells(text, width, bits)
-            place = np.minimum(np.searchsorted(repeated, cells), len(repeated) - 1)
-            at = np.flatnonzero(repeated[place] == cells)
+            nearest = np.minimum(np.searchsorted(repeated, cells), len(repeated) - 1)
+            at = np.flatnonzero(repeated[nearest] == cells)
             if len(at):
                 digests += text.digests(width, at)
-                ids.append(np.full(len(at), doc_id, "i8"))
-                starts.append(at.astype("u4"))
+                places.append(np.full(len(at), place, "i8"))
+                starts.append((before + at).astype("u4"))
+            before += len(text.words)
         if not digests:
             return _table([])
         keys = np.frombuffer(b"".join(digests), [("high", ">u8"), ("low", "<u8")])
         high, low = keys["high"].astype("u8"), keys["low"]
-        ids, starts = np.concatenate(ids), np.concatenate(starts)
-        order = np.argsort(high, kind="stable")
-        high, low, ids, starts = high[order], low[order], ids[order], starts[order]
+        places, starts = np.concatenate(places), np.concatenate(starts)
+        order = np.lexsort((starts, low, high))
+        high, low, places, starts = high[order], low[order], places[order], starts[order]
+        again = np.concatenate([[False], (high[1:] == high[:-1]) & (low[1:] == low[:-1])])
         part = texts.column("part")[0].as_py()
-        return _table(
-            [
-                (part, share, squeeze(np.diff(high[at], prepend=np.uint64(0))) + low[at].tobytes(), squeeze(ids[at]), squeeze(starts[at]))
-                for share, at in _shares(high, groups, 64)
-            ]
-        )
+        # Repeats within the group are settled; they only pass through the comparing tasks, spread evenly.
+        rows = [(part, part % shares, None, None, squeeze(np.sort(starts[again])))] if again.any() else []
+        high, low, places, starts = high[~again], low[~again], places[~again], starts[~again]
+        for share, at in _shares(high, shares, 64):
+            cells = squeeze(np.diff(high[at], prepend=np.uint64(0))) + low[at].tobytes()
+            rows.append((part, share, cells, squeeze(places[at]), squeeze(starts[at])))
+        return _table(rows)
 
     def compare(table: pa.Table) -> pa.Table:
         """Per group the windows that are not the earliest of their digest."""
-        high, low, ids, starts, owner = [], [], [], [], []
-        parts = _column(table, "part")
-        for n, (cells, i, s) in enumerate(zip(*(_column(table, c) for c in ("cells", "ids", "starts")))):
+        sent = table.filter(pc.is_valid(table.column("cells")))
+        settled = table.filter(pc.is_null(table.column("cells"))).select([n for n, _ in _FIELDS])
+        if not sent.num_rows:
+            return settled
+        high, low, places, starts, owner = [], [], [], [], []
+        parts = _column(sent, "part")
+        for n, (cells, i, s) in enumerate(zip(*(_column(sent, c) for c in ("cells", "ids", "starts")))):
             count = int.from_bytes(cells[:8], "little")
             high.append(np.cumsum(unsqueeze(cells[: -8 * count], "u8"), dtype="u8"))
             low.append(np.frombuffer(cells[-8 * count :], "u8"))
-            ids.append(unsqueeze(i, "i8"))
+            places.append(unsqueeze(i, "i8"))
             starts.append(unsqueeze(s, "u4"))
             owner.append(np.full(count, n, "i4"))
-        high, low, ids, starts, owner = map(np.concatenate, (high, low, ids, starts, owner))
-        order = np.lexsort((starts, ids, low, high))
+        high, low, places, starts, owner = map(np.concatenate, (high, low, places, starts, owner))
+        order = np.lexsort((places, low, high))
         high, low = high[order], low[order]
         later = order[1:][(high[1:] == high[:-1]) & (low[1:] == low[:-1])]
-        later = later[np.lexsort((starts[later], ids[later], owner[later]))]
-        share, rows = table.column("share")[0].as_py(), []
+        later = later[np.lexsort((starts[later], owner[later]))]
+        share, rows = sent.column("share")[0].as_py(), []
         edges = np.searchsorted(owner[later], np.arange(len(parts) + 1))
         for part, a, b in zip(parts, edges[:-1], edges[1:]):
             if a < b:
-                rows.append((part, share, None, squeeze(ids[later[a:b]]), squeeze(starts[later[a:b]])))
-        return _table(rows)
+                rows.append((part, share, None, None, squeeze(starts[later[a:b]])))
+        return pa.concat_tables([settled.cast(_table([]).schema), _table(rows)])
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        ids = np.concatenate([np.empty(0, "i8"), *(unsqueeze(i, "i8") for i in _column(repeats, "ids"))])
         starts = np.concatenate([np.empty(0, "u4"), *(unsqueeze(s, "u4") for s in _column(repeats, "starts"))]).astype("i8")
-        order = np.argsort(ids, kind="stable")
-        ids, starts = ids[order], starts[order]
-        rows = []
+        starts.sort()
+        rows, before = [], 0
+        texts = _in_order(texts)
         for doc_id, content in zip(_column(texts, "doc_id"), _column(texts, "text")):
             words = (content or "").encode().split()
-            own = starts[np.searchsorted(ids, doc_id, "left") : np.searchsorted(ids, doc_id, "right")]
-            removed = 0
-            n_words = len(words)
+            removed, n_words = 0, len(words)
+            own = starts[slice(*np.searchsorted(starts, (before, before + n_words)))] - before
+            before += n_words
             if len(own):
                 edges = np.bincount(own, minlength=n_words + 1)
                 edges -= np.bincount(own + width, minlength=n_words + 1)
