@@ -47,3 +47,13 @@ def test_ranges_cover_each_entry_once(entries):
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_archives(spark, pages, str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_every_payload_of_a_repeated_id_is_stored(spark, tmp_path):
+    """Rows may share an id: of another payload nothing may be lost."""
+    rows = [(1, None, LONG), (5, None, LONG), (5, None, "n" * 200), (5, None, "n" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = rows_of(read_records(write_archives(spark, pages, str(tmp_path)), str(tmp_path)))
+    kept = sorted((r["page_id"], r["record_type"], r["refers_to"] or 0, r["payload"] or b"") for r in got)
+    new = (5, "response", 0, b"n" * 200)
+    assert kept == [(1, "response", 0, LONG.encode()), new, new, (5, "revisit", 1, b"")]

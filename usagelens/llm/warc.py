@@ -36,14 +36,18 @@ RECORD = "page_id long, url string, record_type string, payload_bytes long, payl
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """`page_id`, `refers_to` of the pages whose payload an earlier page has, given `page_id`, `payload_digest`, `payload_bytes`."""
+    """`page_id`, `payload_digest`, `refers_to` of the pages whose payload an earlier page has.
+
+    Takes `page_id`, `payload_digest` and `payload_bytes`.  A page is told by both its id and its
+    digest, since rows that share an id may differ in their payloads.
+    """
     shared = pages.where(F.col("payload_bytes") >= LEAST_SHARED).select("page_id", "payload_digest")
     first = shared.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     return (
         shared.join(first.where("n > 1").drop("n"), "payload_digest")
         .where("page_id != refers_to")
-        .select("page_id", "refers_to")
-        .dropDuplicates(["page_id"])
+        .select("page_id", "payload_digest", "refers_to")
+        .dropDuplicates(["page_id", "payload_digest"])
     )
 
 
@@ -117,7 +121,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
         if out is not None:
             out.close()
 
-    written = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "payload_digest", "refers_to")
+    written = rows.join(revisits, ["page_id", "payload_digest"], "left").select("page_id", "url", "payload", "payload_digest", "refers_to")
     return stage(spark, written.mapInArrow(write, INDEX), "warc_index")
 
 
