@@ -232,7 +232,10 @@ def final_productivity(rows: DataFrame) -> DataFrame:
             *[F.coalesce(latest(name), zero).alias(name) for name in counters],
             F.min_by(F.coalesce("lines_added", zero), order).alias("first_lines_added"),
         )
-        .select("ext_id", "last.*", "model", "email", *counters, "first_lines_added")
+        .select(
+            "ext_id", "last.session_id", "last.ts", "model", "email", "last.day", *counters, "first_lines_added",
+            "last.pulled_at", "last.pull_id", "last.position",
+        )
     )
 
 
