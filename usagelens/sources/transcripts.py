@@ -83,10 +83,15 @@ def _lines_in(path: str, start: int, first: int, last: int, length: int) -> Iter
 
 
 def transcript_files(spark: SparkSession, root: str) -> DataFrame:
-    """`transcript_id` (the path) and `length` of every `*.jsonl` file under `root`; none for a missing folder."""
+    """`transcript_id` (the path) and `length` of every `*.jsonl` file under `root`; none for a missing folder.
+
+    Spark plans a task for every few files, as if it read them; looking up their lengths
+    takes no more tasks than there are cores.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
     try:
-        return found.load(root).select(F.col("path").alias("transcript_id"), "length")
+        files = found.load(root).select(F.col("path").alias("transcript_id"), "length")
+        return files.coalesce(spark.sparkContext.defaultParallelism)
     except AnalysisException as exc:
         if is_missing_path(exc):
             return spark.createDataFrame([], "transcript_id string, length bigint")
