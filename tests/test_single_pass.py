@@ -11,7 +11,9 @@ from tests.conftest import data_root
 from usagelens.operators import transcripts as TR
 from usagelens.plans import ingest as PI
 from usagelens.session import configure
+from usagelens.sources.event_table import EventTable
 from usagelens.sources.transcripts import transcript_files
+from usagelens.streaming import ingest as SI
 
 LINES = "transcript_id string, line_no long, line string, hook_session_id string, collected_at timestamp"
 
@@ -31,6 +33,18 @@ def test_new_events_are_built_once(spark):
     assert "Window" not in found and "Generate" not in found
 
 
+def test_a_micro_batch_builds_its_events_once(spark, tmp_path, monkeypatch):
+    text = '{"uuid":"u1","timestamp":"2026-09-01T10:00:00Z","message":{"role":"assistant","usage":{}}}'
+    spark.createDataFrame([("a", 0, text, None, None)], LINES).write.parquet(str(tmp_path / "lines"))
+    plans, append = [], EventTable.append
+    monkeypatch.setattr(EventTable, "append", lambda self, batch, *a, **b: plans.append(plan(batch)) or append(self, batch, *a, **b))
+    table = EventTable(spark, str(tmp_path / "events"))
+    lines = spark.readStream.schema(LINES).parquet(str(tmp_path / "lines"))
+    SI.start_transcript_ingest(lines, table, PI.INGEST_NOW, str(tmp_path / "checkpoint")).awaitTermination()
+    assert table.appended().count() == 1
+    assert len(plans) == 1 and "Generate" not in plans[0]
+
+
 def test_many_files_need_no_more_tasks_than_cores(spark, tmp_path):
     for n in range(300):
         (tmp_path / f"{n}.jsonl").write_text("{}\n")
